@@ -3,6 +3,7 @@
 from propflow.functions.parsing import (
     batch_time_from_name,
     iso_datetime,
+    ntz,
     unreadable_time,
     whole_price,
 )
@@ -19,6 +20,7 @@ __all__ = [
     "day_boundaries",
     "hour_boundaries",
     "iso_datetime",
+    "ntz",
     "order_key",
     "pick_one",
     "round_half_away",

@@ -4,12 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
 def _as_number(c: Column) -> Column:
     # Microseconds since the epoch, computed zone-free (no session time zone).
-    return F.timestamp_diff("MICROSECOND", _EPOCH, c)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, c)
 
 
 def order_key(*terms, largest: bool = False) -> Column:

@@ -54,3 +54,18 @@ def batch_time_from_name(c) -> Column:
         F.substring(g, 14, 2), F.lit(":"), F.substring(g, 16, 2),
     )
     return F.when(F.length(g) == 17, text.try_cast("timestamp_ntz"))
+
+
+def ntz(value) -> Column:
+    """A zone-free timestamp literal from a naive datetime, text or Column.
+
+    A Python datetime is passed as text, so neither the Python process zone
+    nor the session zone shifts it.
+    """
+    if isinstance(value, Column):
+        return value.cast("timestamp_ntz")
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    if hasattr(value, "isoformat"):
+        value = value.isoformat(sep=" ")
+    return F.lit(str(value)).cast("timestamp_ntz")

@@ -8,7 +8,7 @@ listing never sends its leads through a join.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from propflow.functions import day_boundaries, hour_boundaries, round_half_away, safe_ratio
+from propflow.functions import day_boundaries, hour_boundaries, ntz, round_half_away, safe_ratio
 
 def _leads_per_listing(active: DataFrame) -> DataFrame:
     return active.groupBy("listing_id").agg(F.count("contact_id").alias("leads_cnt"))
@@ -59,7 +59,7 @@ def leads_by_source(active: DataFrame, current: DataFrame) -> DataFrame:
 def time_to_first_lead(current: DataFrame, active: DataFrame, as_of) -> DataFrame:
     """Days live and hours from creation to the first active lead, per current listing."""
     first = active.groupBy("listing_id").agg(F.min("contact_timestamp").alias("_first"))
-    at = F.lit(as_of).cast("timestamp_ntz")
+    at = ntz(as_of)
     j = current.join(first, "listing_id", "left")
     return j.select(
         "listing_id", "property_type", "region",
@@ -156,7 +156,7 @@ def demand_supply_index(current: DataFrame, active: DataFrame) -> DataFrame:
 def stale_listings(current: DataFrame, active: DataFrame, as_of, days: int = 7) -> DataFrame:
     """Current listings never contacted, or silent for at least ``days`` days."""
     last = active.groupBy("listing_id").agg(F.max("contact_timestamp").alias("last_lead_ts"))
-    at = F.lit(as_of).cast("timestamp_ntz")
+    at = ntz(as_of)
     j = current.join(last, "listing_id", "left").withColumn(
         "days_since_last_lead", day_boundaries(F.col("last_lead_ts"), at))
     return j.where(F.col("last_lead_ts").isNull() | (F.col("days_since_last_lead") >= days)).select(

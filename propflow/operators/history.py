@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from propflow.functions import ntz
 from propflow import schemas as S
 
 SENTINEL = "sentinel"
@@ -192,7 +193,7 @@ def apply_export(history: DataFrame, batch: DataFrame, batch_ts, tracked=S.TRACK
     New versions are numbered after the stored maximum ``listing_sk`` in
     listing-id order (``keys="sequence"``) or get hash keys (``keys="hash"``).
     """
-    ts = F.lit(batch_ts).cast("timestamp_ntz")
+    ts = ntz(batch_ts)
     changes = detect_changes(history, batch, tracked, rule, key)
     closed_versions = history.where(F.col("effective_to").isNotNull())
 
@@ -251,7 +252,7 @@ def open_listings(dimension: DataFrame) -> DataFrame:
 
 def live_at(history: DataFrame, at) -> DataFrame:
     """Versions live at instant ``at`` (half-open ranges, NULL end is open)."""
-    t = F.lit(at).cast("timestamp_ntz")
+    t = ntz(at)
     return history.where(
         (F.col("effective_from") <= t) & (F.col("effective_to").isNull() | (t < F.col("effective_to")))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from propflow import schemas as S
 from propflow.operators import analytics as A
-from propflow.functions import unreadable_time
+from propflow.functions import ntz, unreadable_time
 from propflow.operators import cleaning, history as H, leads as L, marts as M
 from propflow.plans import listings as PL
 from propflow.plans.workspace import run_store
@@ -62,7 +62,7 @@ def run_lead_load(store, cleaned: DataFrame, current: DataFrame, run_token: str
     new_q = L.quarantine_rows(cleaned, current, existing).persist()
     store.append(new_q, "fact_leads_quarantine", run_token)
     if run_ts is not None:
-        t = F.lit(run_ts).cast("timestamp_ntz").alias("run_ts")
+        t = ntz(run_ts).alias("run_ts")
         store.append(source.select("contact_id", t), "merge_log", run_token)
         store.append(new_q.where(F.col("contact_id").isNotNull()).select("contact_id", t).distinct(),
                      "quarantine_log", run_token)
@@ -114,7 +114,7 @@ def lead_fact_upsert(spark: SparkSession, data_dir: str, root: str = None, cutof
     store = run_store(spark, "upsert", root)
     cleaned = cleaned_leads(spark, data_dir)
     current = PL.current_listing_frame(spark, data_dir)
-    cut = F.lit(cutoff).cast("timestamp_ntz")
+    cut = ntz(cutoff)
     if store.read("fact_leads") is None:
         store.replace(lead_fact(cleaned.where(F.col("ingested_at") < cut), current), "fact_leads")
     target = store.read("fact_leads")

@@ -11,7 +11,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from propflow.functions import ntz
 from propflow import schemas as S
 from propflow.operators import cleaning, history as H
 from propflow.plans.workspace import run_store
@@ -49,7 +51,7 @@ def history_versions(spark: SparkSession, data_dir: str, before=None, rule=H.SEN
     """History versions (no surrogate key) from every export, or those before ``before``."""
     staged = cleaning.stage_listings_by_export(feeds.loaded_listings(spark, data_dir))
     if before is not None:
-        staged = staged.where(F.col("snapshot_ts") < F.lit(before).cast("timestamp_ntz"))
+        staged = staged.where(F.col("snapshot_ts") < ntz(before))
     return H.build_history(staged, rule=rule)
 
 
@@ -143,15 +145,15 @@ def apply_next_export_to_store(store, staged_export: DataFrame, batch_ts, name:
         raise ValueError(f"export {batch_ts} is older than the last applied {last}")
     H.require_keys(staged_export)
     if current is None:
-        current = staged_export.sparkSession.createDataFrame([], _history_schema(keys))
+        current = staged_export.sparkSession.createDataFrame([], history_schema(keys))
     nxt = H.apply_export(current, staged_export, batch_ts, rule=rule, keys=keys)
     out = store.replace(nxt, name)
     put_last_applied(store, name, batch_ts)
     return out
 
 
-def _history_schema(keys="sequence"):
-    from pyspark.sql import types as T
+def history_schema(keys="sequence"):
+    """Schema of the stored history (sequence or hash surrogate keys)."""
     ts = T.TimestampNTZType()
     sk = T.LongType() if keys == "sequence" else T.StringType()
     fields = [("listing_sk", sk), ("listing_id", T.StringType()), ("property_type", T.StringType()),
@@ -171,13 +173,13 @@ def apply_next_export(spark: SparkSession, data_dir: str, root: str = None,
     """Store the history of exports before ``cutoff``, then apply the first export at or after it."""
     store = run_store(spark, "next-export", root)
     staged = cleaning.stage_listings_by_export(feeds.loaded_listings(spark, data_dir))
-    cut = F.lit(cutoff).cast("timestamp_ntz")
+    cut = ntz(cutoff)
     if store.read("listing_history") is None:
         write_history(store, H.build_history(staged.where(F.col("snapshot_ts") < cut)))
     t = staged.where(F.col("snapshot_ts") >= cut).agg(F.min("snapshot_ts")).first()[0]
     if t is None:
         return store.read("listing_history")
-    export = staged.where(F.col("snapshot_ts") == F.lit(t))
+    export = staged.where(F.col("snapshot_ts") == ntz(t))
     return apply_next_export_to_store(store, export, t)
 
 

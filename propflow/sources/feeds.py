@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propflow import schemas as S
-from propflow.functions import batch_time_from_name, iso_datetime, unreadable_time, whole_price
+from propflow.functions import batch_time_from_name, iso_datetime, ntz, unreadable_time, whole_price
 
 LISTING_FILES = "property_listings_*.csv"
 LEAD_FILES = "leads_contacts_*.csv"
@@ -58,7 +58,7 @@ def type_listings(text_rows: DataFrame, ingested_at=None) -> DataFrame:
     """
     df = text_rows
     if ingested_at is not None:
-        df = df.withColumn("ingested_at", F.coalesce(F.col("ingested_at"), F.lit(ingested_at)))
+        df = df.withColumn("ingested_at", F.coalesce(F.col("ingested_at"), ntz(ingested_at)))
     df = df.where(~(unreadable_time("created_at") | unreadable_time("updated_at")))
     df = with_batch_time(df)
     return df.select(
@@ -80,7 +80,7 @@ def type_leads(text_rows: DataFrame, ingested_at=None) -> DataFrame:
     """Type loaded lead rows; rows with unreadable contact times are skipped."""
     df = text_rows
     if ingested_at is not None:
-        df = df.withColumn("ingested_at", F.coalesce(F.col("ingested_at"), F.lit(ingested_at)))
+        df = df.withColumn("ingested_at", F.coalesce(F.col("ingested_at"), ntz(ingested_at)))
     df = df.where(~unreadable_time("contact_timestamp"))
     df = with_batch_time(df)
     return df.select(
