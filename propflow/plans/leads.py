@@ -105,8 +105,14 @@ def active_leads(spark: SparkSession, data_dir: str, root: str = None) -> DataFr
 
 
 def active_and_current(spark: SparkSession, data_dir: str):
+    """Active leads and current listings for one run over all landed data.
+
+    A fact built in this run from the same current listings holds only leads
+    of current listings, so it already equals the active view; the second
+    semi join (needed for a fact kept across runs) is skipped.
+    """
     fact, current = fact_and_current(spark, data_dir)
-    return L.active_leads(fact, current), current
+    return fact, current
 
 
 def lead_fact_upsert(spark: SparkSession, data_dir: str, root: str = None, cutoff=UPSERT_FROM) -> DataFrame:
