@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?$"
 # Plain decimal text: optional sign, digits with an optional fraction.
 DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)$"
-# Batch time carried in a file name: YYYY_MM_DD_HHMMSS.
-BATCH_TIME_IN_NAME = r"\d{4}_\d{2}_\d{2}_\d{6}"
+# Batch time carried in a file name: YYYY_MM_DD_HHMMSS (the first such group).
+BATCH_TIME_REWRITE = r"^.*?(\d{4})_(\d{2})_(\d{2})_(\d{2})(\d{2})(\d{2}).*$"
 
 
 def _col(c):
@@ -44,16 +44,12 @@ def batch_time_from_name(c) -> Column:
     """The first ``YYYY_MM_DD_HHMMSS`` group of a file name as a zone-free time.
 
     NULL when the name has no such group or it is not a real calendar time.
-    The session time zone plays no part.
+    One regular-expression rewrite per row turns the group into ISO text
+    (a name without a group stays as it is and fails the cast); the session
+    time zone plays no part.
     """
-    g = F.regexp_extract(_col(c), BATCH_TIME_IN_NAME, 0)
-    text = F.concat_ws(
-        "",
-        F.substring(g, 1, 4), F.lit("-"), F.substring(g, 6, 2), F.lit("-"),
-        F.substring(g, 9, 2), F.lit(" "), F.substring(g, 12, 2), F.lit(":"),
-        F.substring(g, 14, 2), F.lit(":"), F.substring(g, 16, 2),
-    )
-    return F.when(F.length(g) == 17, text.try_cast("timestamp_ntz"))
+    iso = F.regexp_replace(_col(c), BATCH_TIME_REWRITE, "$1-$2-$3 $4:$5:$6")
+    return iso.try_cast("timestamp_ntz")
 
 
 def ntz(value) -> Column:
