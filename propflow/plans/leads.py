@@ -86,8 +86,13 @@ def load_lead_facts(spark: SparkSession, data_dir: str, root: str = None) -> Dat
     return run_lead_load(store, cleaned_leads(spark, data_dir), PL.current_listing_frame(spark, data_dir))
 
 
-def quarantine_leads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.quarantine_rows(cleaned_leads(spark, data_dir), PL.current_listing_frame(spark, data_dir))
+def quarantine_leads(spark: SparkSession, data_dir: str, root: str = None) -> DataFrame:
+    """Append the orphan leads not yet quarantined; returns the quarantine table."""
+    store = run_store(spark, "quarantine", root)
+    existing = store.read_chunks("fact_leads_quarantine", exclude="run")
+    rows = L.quarantine_rows(cleaned_leads(spark, data_dir), PL.current_listing_frame(spark, data_dir), existing)
+    store.append(rows, "fact_leads_quarantine", "run")
+    return store.read("fact_leads_quarantine")
 
 
 def fact_and_current(spark: SparkSession, data_dir: str):
@@ -143,16 +148,24 @@ def append_with_required_check(spark: SparkSession, data_dir: str, root: str = N
 
 # -- marts and reports --------------------------------------------------------------
 
-def mart_daily_leads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.mart_daily_leads(*active_and_current(spark, data_dir))
+def mart_daily_leads(spark: SparkSession, data_dir: str, root: str = None) -> DataFrame:
+    """Rebuild and replace the daily distinct-contact mart."""
+    store = run_store(spark, "marts", root)
+    return store.replace(M.mart_daily_leads(*active_and_current(spark, data_dir)), "mart_daily_leads")
 
 
-def kpi_leads_per_active_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.kpi_leads_per_active_listing(*active_and_current(spark, data_dir))
+def kpi_leads_per_active_listing(spark: SparkSession, data_dir: str, root: str = None) -> DataFrame:
+    """Rebuild and replace the leads-per-listing KPI table."""
+    store = run_store(spark, "marts", root)
+    return store.replace(M.kpi_leads_per_active_listing(*active_and_current(spark, data_dir)),
+                         "kpi_leads_per_active_listing")
 
 
-def mart_daily_leads_per_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.mart_daily_leads_per_listing(*active_and_current(spark, data_dir))
+def mart_daily_leads_per_listing(spark: SparkSession, data_dir: str, root: str = None) -> DataFrame:
+    """Rebuild and replace the daily leads-per-listing mart."""
+    store = run_store(spark, "marts", root)
+    return store.replace(M.mart_daily_leads_per_listing(*active_and_current(spark, data_dir)),
+                         "mart_daily_leads_per_listing")
 
 
 def publish_marts(store, active: DataFrame, current: DataFrame) -> DataFrame:

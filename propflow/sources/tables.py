@@ -104,6 +104,10 @@ class TableStore:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(*[f"{self.path(name)}/{c}" for c in chunks])
 
+    def read_chunk(self, name: str, token: str) -> DataFrame:
+        """One appended chunk of ``name`` (for example the rows of one micro-batch)."""
+        return self.spark.read.parquet(f"{self.path(name)}/chunk={token}")
+
     def append(self, df: DataFrame, name: str, token: str) -> None:
         """Append ``df`` to ``name`` as chunk ``token``; rewriting a token replaces it."""
         df.write.mode("overwrite").parquet(f"{self.path(name)}/chunk={token}")
