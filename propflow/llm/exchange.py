@@ -16,23 +16,50 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from propflow.llm.words import slices
+
 GROUP_BYTES = 8 << 20
 BUCKET_BYTES = 12 << 20
+PACKET_BYTES = 32 << 20
 LAST = np.iinfo(np.int64).max
 
+KeysOf = Callable[[pa.Table], tuple]
+
 
 def deal_documents(docs: DataFrame) -> tuple[DataFrame, int]:
-    """(grp, doc_id, text) with groups of about GROUP_BYTES, and the number of buckets for keys."""
+    """Documents (doc_id, text) in groups of about GROUP_BYTES, and the number of buckets for keys.
+
+    The table has a group's number and, in each row, some of its documents as
+    one compressed block, which makes the shuffle of the texts half as large.
+    """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = max(1, math.ceil(total / GROUP_BYTES))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        options = pa.ipc.IpcWriteOptions(compression="zstd")
+        for part in slices(batches, "text", PACKET_BYTES):
+            order = np.argsort(part.column("grp").to_numpy(), kind="stable")
+            part = pa.Table.from_batches([part]).take(order)
+            grp = part["grp"].to_numpy()
+            cuts = np.flatnonzero(np.r_[True, grp[1:] != grp[:-1], True])
+            blocks = []
+            for a, b in zip(cuts, cuts[1:]):
+                sink = pa.BufferOutputStream()
+                rows = part.slice(a, b - a).select(["doc_id", "text"])
+                with pa.ipc.new_stream(sink, rows.schema, options=options) as out:
+                    out.write_table(rows)
+                blocks.append(sink.getvalue().to_pybytes())
+            yield pa.RecordBatch.from_arrays([pa.array(grp[cuts[:-1]]), pa.array(blocks, pa.binary())], names=["grp", "docs"])
+
     dealt = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).alias("grp"),
                         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return dealt, max(1, math.ceil(total / BUCKET_BYTES))
+    return dealt.mapInArrow(pack, "grp long, docs binary"), max(1, math.ceil(total / BUCKET_BYTES))
 
 
-def in_order(group: pa.Table) -> pa.Table:
-    """Rows by doc_id (null last) and text, so that a rerun sees the same order."""
-    return group.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+def documents_of(group: pa.Table) -> pa.Table:
+    """A group's documents by doc_id (null last) and text, so that a rerun sees the same order."""
+    blocks = [pa.ipc.open_stream(x.as_buffer()).read_all() for x in group["docs"]]
+    return pa.concat_tables(blocks).sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 
 def _by_bucket(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -42,27 +69,21 @@ def _by_bucket(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     return order, np.searchsorted(small[order], np.arange(buckets + 1))
 
 
-def _numbers(values: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    return values.fill_null(LAST).to_numpy()
-
-
-def ask(dealt: DataFrame, buckets: int,
-        keys_of: Callable[[pa.Table], tuple],
+def ask(dealt: DataFrame, buckets: int, keys_of: KeysOf,
         answer: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
     """(grp, bucket, reply): one byte for each key that a group sent.
 
-    ``keys_of(group)`` gives distinct keys, the row of the group that each
-    belongs to (ascending), a number up to 255 for each, and anything that
+    ``keys_of(documents)`` gives distinct keys, the document that each belongs
+    to (ascending), a number up to 255 for each, and anything that
     ``with_replies`` should hand on. ``answer(keys, doc_ids, groups, numbers)``
     gives a byte for each key of a bucket.
     """
 
     def send(group: pa.Table) -> pa.Table:
-        grp = group["grp"][0].as_py()
-        group = in_order(group)
-        keys, rows, numbers, _ = keys_of(group)
+        grp, docs = group["grp"][0].as_py(), documents_of(group)
+        keys, rows, numbers, _ = keys_of(docs)
         order, bounds = _by_bucket(keys, buckets)
-        ids = _numbers(group["doc_id"])
+        ids = docs["doc_id"].fill_null(LAST).to_numpy()
         out = []
         for b in np.flatnonzero(np.diff(bounds)):
             at = order[bounds[b]:bounds[b + 1]]
@@ -91,32 +112,51 @@ def ask(dealt: DataFrame, buckets: int,
     return packets.groupBy("bucket").applyInArrow(reply, "grp long, bucket int, reply binary")
 
 
-def with_replies(dealt: DataFrame, replies: DataFrame, buckets: int,
-                 keys_of: Callable[[pa.Table], tuple],
-                 finish: Callable[[pa.Table, tuple, np.ndarray], pa.Table], schema: str) -> DataFrame:
-    """``finish(group, found, replies)`` for each group; ``found`` is what ``keys_of`` gives for it."""
+def with_replies(dealt: DataFrame, replies: DataFrame, buckets: int, keys_of: KeysOf,
+                 finish: Callable[[int, pa.Table, tuple, np.ndarray], pa.Table], schema: str) -> DataFrame:
+    """``finish(grp, documents, found, replies)`` for each group; ``found`` is what ``keys_of`` gives for it."""
 
     def join(group: pa.Table, packets: pa.Table) -> pa.Table:
-        group = in_order(group)
-        found = keys_of(group)
-        keys = found[0]
-        said = np.zeros(len(keys), np.uint8)
-        order, bounds = _by_bucket(keys, buckets)
+        docs = documents_of(group)
+        found = keys_of(docs)
+        said = np.zeros(len(found[0]), np.uint8)
+        order, bounds = _by_bucket(found[0], buckets)
         for b, reply in zip(packets["bucket"].to_pylist(), packets["reply"]):
             said[order[bounds[b]:bounds[b + 1]]] = np.frombuffer(reply.as_buffer(), np.uint8)
-        return finish(group, found, said)
+        return finish(group["grp"][0].as_py(), docs, found, said)
 
     return dealt.groupBy("grp").cogroup(replies.groupBy("grp")).applyInArrow(join, schema)
 
 
-def batches_of(function: Callable[[pa.RecordBatch], pa.RecordBatch | None], text: str, most_bytes: int):
-    """A function for ``mapInArrow`` that works on slices of bounded size."""
-    from propflow.llm.words import slices
+def same_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order that brings equal keys together, where each begins in it, and how often it occurs."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    begins = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
+    return order, begins, np.diff(np.r_[begins, len(keys)])
+
+
+def is_first(keys: np.ndarray, ids: np.ndarray, groups: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """An answer: 1 where no smaller doc_id (then group) holds the same key."""
+    order, begins, sizes = same_keys(keys)
+    ids, groups = ids[order], groups[order]
+    first = ids == np.repeat(np.minimum.reduceat(ids, begins), sizes)
+    tied = np.where(first, groups, LAST)
+    first &= groups == np.repeat(np.minimum.reduceat(tied, begins), sizes)
+    out = np.empty(len(keys), np.uint8)
+    out[order] = first
+    return out
+
+
+def totals(keys: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """The sum of ``numbers`` over all groups, for each key."""
+    order, begins, sizes = same_keys(keys)
+    out = np.empty(len(keys), np.int64)
+    out[order] = np.repeat(np.add.reduceat(numbers[order].astype(np.int64), begins), sizes)
+    return out
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, text, most_bytes):
-            out = function(part)
-            if out is not None and out.num_rows:
-                yield out
 
-    return run
+def with_notes(dealt: DataFrame, notes: DataFrame, finish: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+    """``finish(documents, notes)`` for each group, with the rows of ``notes`` that have its number as ``grp``."""
+    return dealt.groupBy("grp").cogroup(notes.groupBy("grp")).applyInArrow(
+        lambda group, own: finish(documents_of(group), own), schema)

@@ -60,13 +60,7 @@ def shingle_sets(group: pa.Table, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _log_count(keys: np.ndarray, ids: np.ndarray, groups: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     """In how many documents each key occurs, as 8 * log2."""
-    order = np.argsort(keys)
-    keys = keys[order]
-    begins = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-    total = np.add.reduceat(numbers[order].astype(np.int64), begins)
-    out = np.empty(len(keys), np.uint8)
-    out[order] = np.repeat(np.minimum(255, np.round(8 * np.log2(total))), np.diff(np.r_[begins, len(keys)]))
-    return out
+    return np.minimum(255, np.round(8 * np.log2(exchange.totals(keys, numbers))))
 
 
 def least_shared(n: int | np.ndarray, percent: int) -> int | np.ndarray:
@@ -86,7 +80,7 @@ def _document_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
         rows = np.searchsorted(bounds, at[order], side="right") - 1
         return keys[order], rows, np.minimum(count[order], 255), (runs, bounds, rank[place])
 
-    def finish(group: pa.Table, found: tuple, said: np.ndarray) -> pa.Table:
+    def finish(grp: int, group: pa.Table, found: tuple, said: np.ndarray) -> pa.Table:
         runs, bounds, place = found[3]
         counts, size = said[place], np.diff(bounds)
         shared = np.diff(np.r_[0, np.cumsum(counts > 0)][bounds])
@@ -252,3 +246,14 @@ def link_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75) -> Data
     return (sets.select("doc_id", "n_shingles", "node").join(groups, "node", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
                     F.coalesce("n_links", F.lit(0)).alias("n_links")))
+
+
+def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame:
+    """The rows of ``docs``, with all their columns, less all but one document of each linked group.
+
+    The smallest id of a group stays, and so do rows with a null id. Rows that
+    share an id go only if each of them belongs to a group with a smaller id.
+    """
+    gone = (link_near_duplicates(docs, n, percent).groupBy("doc_id").agg(F.max("component_id").alias("kept"))
+            .where("kept < doc_id").select("doc_id"))
+    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)

@@ -21,20 +21,6 @@ from propflow.llm.words import NOT_SPACE, find_words, hash_runs, hash_words, tex
 SCHEMA = "doc_id long, n_words long, n_removed long, text string"
 
 
-def _is_first(keys: np.ndarray, ids: np.ndarray, groups: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-    """1 where no smaller doc_id (then group) holds the same key."""
-    order = np.argsort(keys)
-    keys, ids, groups = keys[order], ids[order], groups[order]
-    begins = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-    sizes = np.diff(np.r_[begins, len(keys)])
-    first = ids == np.repeat(np.minimum.reduceat(ids, begins), sizes)
-    tied = np.where(first, groups, exchange.LAST)
-    first &= groups == np.repeat(np.minimum.reduceat(tied, begins), sizes)
-    out = np.empty(len(keys), np.uint8)
-    out[order] = first
-    return out
-
-
 def remove_repeated_passages(docs: DataFrame, n: int = 20, digest: bool = False) -> DataFrame:
     """(doc_id, n_words, n_removed, text): every document without its repeated passages.
 
@@ -57,7 +43,7 @@ def remove_repeated_passages(docs: DataFrame, n: int = 20, digest: bool = False)
         rows = np.repeat(np.arange(len(counts)), counts)[first]
         return runs[first], rows, np.zeros(len(first), np.uint8), (at, first, bounds)
 
-    def finish(group: pa.Table, found: tuple, new: np.ndarray) -> pa.Table:
+    def finish(grp: int, group: pa.Table, found: tuple, new: np.ndarray) -> pa.Table:
         at, first, bounds = found[3]
         repeated = np.ones(len(at), bool)
         repeated[first] = new == 0
@@ -78,5 +64,5 @@ def remove_repeated_passages(docs: DataFrame, n: int = 20, digest: bool = False)
                          "n_removed": (words - kept).astype(np.int64), "text": pa.array(texts, pa.string())})
 
     dealt, buckets = exchange.deal_documents(docs)
-    replies = exchange.ask(dealt, buckets, keys_of, _is_first)
+    replies = exchange.ask(dealt, buckets, keys_of, exchange.is_first)
     return exchange.with_replies(dealt, replies, buckets, keys_of, finish, SCHEMA)
