@@ -35,6 +35,8 @@ from propflow.llm.words import (NOT_SPACE, find_words, hash_runs, hash_words, jo
 
 #: A meeting of more shingles than this is compared in blocks of this size.
 BLOCK_SHINGLES = 2_000_000
+#: So many entries of an inverted list are scanned in the time that one key takes to be shuffled.
+SCANS_FOR_ONE_KEY = 1000
 SETS = "doc_id long, n_shingles long, node long, shared binary, counts binary"
 
 
@@ -105,13 +107,13 @@ def _prefix(size: int, shared: int, percent: int, least: int) -> int:
 
 
 def _costs(batches, percent: int):
-    """For each set: entries if entered by pairs, and list entries scanned if by single shingles."""
+    """For each set: the keys to shuffle if entered by pairs, and the keys and scans if by single shingles."""
     for batch in batches:
         out = []
         for size, counts in zip(batch["n_shingles"].to_pylist(), batch["counts"]):
             c = np.frombuffer(counts.as_buffer(), np.uint8)
             two, one = (_prefix(size, len(c), percent, k) for k in (2, 1))
-            out.append((size, float(math.comb(two, 2)), float(np.exp2(c[:one] / 8.0).sum())))
+            out.append((size, float(math.comb(two, 2)), one + float(np.exp2(c[:one] / 8.0).sum()) / SCANS_FOR_ONE_KEY))
         yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in out], t) for i, t in enumerate((pa.int64(), pa.float64(), pa.float64()))],
                                          names=["n_shingles", "pairs", "scans"])
 
