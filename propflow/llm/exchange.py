@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from propflow.llm.words import slices
 
-GROUP_BYTES = 8 << 20
-BUCKET_BYTES = 12 << 20
-PACKET_BYTES = 32 << 20
+GROUP_BYTES = 4 << 20
+BUCKET_BYTES = 8 << 20
+PACKET_BYTES = 8 << 20
 LAST = np.iinfo(np.int64).max
 
 KeysOf = Callable[[pa.Table], tuple]
