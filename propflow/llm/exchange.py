@@ -26,13 +26,17 @@ LAST = np.iinfo(np.int64).max
 KeysOf = Callable[[pa.Table], tuple]
 
 
-def deal_documents(docs: DataFrame) -> tuple[DataFrame, int]:
+def deal_documents(docs: DataFrame, key_share: int = 1) -> tuple[DataFrame, int]:
     """Documents (doc_id, text) in groups of about GROUP_BYTES, and the number of buckets for keys.
 
+    ``key_share`` says how many keys there are for each word, roughly; groups
+    and buckets are smaller by as much.
+
     The table has a group's number and, in each row, some of its documents as
     one compressed block, which makes the shuffle of the texts half as large.
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    total *= key_share
     groups = max(1, math.ceil(total / GROUP_BYTES))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,13 +74,13 @@ def _by_bucket(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def ask(dealt: DataFrame, buckets: int, keys_of: KeysOf,
-        answer: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """(grp, bucket, reply): one byte for each key that a group sent.
+        answer: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray], kind: type = np.uint8) -> DataFrame:
+    """(grp, bucket, reply): one value for each key that a group sent.
 
     ``keys_of(documents)`` gives distinct keys, the document that each belongs
     to (ascending), a number up to 255 for each, and anything that
     ``with_replies`` should hand on. ``answer(keys, doc_ids, groups, numbers)``
-    gives a byte for each key of a bucket.
+    gives an array with a value of type ``kind`` for each key of a bucket.
     """
 
     def send(group: pa.Table) -> pa.Table:
@@ -102,7 +106,7 @@ def ask(dealt: DataFrame, buckets: int, keys_of: KeysOf,
         sizes = np.array([len(x) for x in keys])
         ids = np.repeat(np.concatenate(read("ids", np.int64)), np.concatenate(read("runs", np.int32)))
         groups = np.repeat(packets["grp"].to_numpy(), sizes)
-        said = answer(np.concatenate(keys), ids, groups, np.concatenate(read("numbers", np.uint8))).astype(np.uint8)
+        said = answer(np.concatenate(keys), ids, groups, np.concatenate(read("numbers", np.uint8))).astype(kind)
         ends = np.cumsum(sizes)
         return pa.table({"grp": packets["grp"], "bucket": packets["bucket"],
                          "reply": pa.array([said[e - n:e].tobytes() for e, n in zip(ends, sizes)], pa.binary())})
@@ -113,16 +117,16 @@ def ask(dealt: DataFrame, buckets: int, keys_of: KeysOf,
 
 
 def with_replies(dealt: DataFrame, replies: DataFrame, buckets: int, keys_of: KeysOf,
-                 finish: Callable[[int, pa.Table, tuple, np.ndarray], pa.Table], schema: str) -> DataFrame:
+                 finish: Callable[[int, pa.Table, tuple, np.ndarray], pa.Table], schema: str, kind: type = np.uint8) -> DataFrame:
     """``finish(grp, documents, found, replies)`` for each group; ``found`` is what ``keys_of`` gives for it."""
 
     def join(group: pa.Table, packets: pa.Table) -> pa.Table:
         docs = documents_of(group)
         found = keys_of(docs)
-        said = np.zeros(len(found[0]), np.uint8)
+        said = np.zeros(len(found[0]), kind)
         order, bounds = _by_bucket(found[0], buckets)
         for b, reply in zip(packets["bucket"].to_pylist(), packets["reply"]):
-            said[order[bounds[b]:bounds[b + 1]]] = np.frombuffer(reply.as_buffer(), np.uint8)
+            said[order[bounds[b]:bounds[b + 1]]] = np.frombuffer(reply.as_buffer(), kind)
         return finish(group["grp"][0].as_py(), docs, found, said)
 
     return dealt.groupBy("grp").cogroup(replies.groupBy("grp")).applyInArrow(join, schema)

@@ -22,7 +22,9 @@ from propflow.llm.words import NOT_SPACE, find_words, hash_words, join_hashes, s
 
 #: Shorter lines are removed only if an earlier one has the same words.
 LEAST_WORDS = 8
-LINES = "grp long, row int, line int, doc_id long, whole long, without array<long>, text string"
+LINES = "grp long, row int, line int, doc_id long, text string"
+#: Ways in which a line is entered under a key.
+VARIANT, WHOLE, PLACE = 1, 2, 3
 CLEANED = "doc_id long, n_lines long, n_removed long, text string"
 
 _BASE = 0x9E3779B97F4A7C15
@@ -68,12 +70,13 @@ class Lines:
             out += [(some, self.key(head, 2 * half)), (some, self.key(tail, 2 * half + 1))]
         return np.concatenate([a for a, _ in out]), np.concatenate([b for _, b in out])
 
-    def without(self, line: int) -> np.ndarray:
-        """The keys of a line's variants that lack one word, by that word's place."""
-        first, end, n = self.first[line], self.end[line], int(self.size[line])
-        before = self.sums[first:end] - self.sums[first]
-        after = (self.sums[end] - self.sums[first + 1:end + 1]) * np.uint64(_BACK)
-        return self.key(before + after, np.full(n, n - 1))
+    def without(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(line, place, key) of every variant of every line that lacks one word."""
+        line = np.repeat(np.arange(len(self.size)), self.size)
+        word = spread(self.first, self.size)
+        before = self.sums[word] - self.sums[self.first[line]]
+        after = (self.sums[self.end[line]] - self.sums[word + 1]) * np.uint64(_BACK)
+        return line, word - self.first[line], self.key(before + after, self.size[line] - 1)
 
 
 def within_one_edit(a: list[str], b: list[str]) -> bool:
@@ -101,7 +104,7 @@ def _answer(keys: np.ndarray, ids: np.ndarray, groups: np.ndarray, numbers: np.n
 
 
 def _repeats_and_candidates(grp: int, docs: pa.Table, found: tuple, said: np.ndarray) -> pa.Table:
-    """Lines that repeat an earlier one, and those to compare by variants; only these have a ``whole``."""
+    """LINES: those that repeat an earlier one, and with their ``text`` those to compare by variants."""
     lines, once, whole_at, half_line, half_at = found[3]
     new = np.zeros(len(lines.size), bool)
     new[once] = said[whole_at] & 1 == 1
@@ -109,24 +112,59 @@ def _repeats_and_candidates(grp: int, docs: pa.Table, found: tuple, said: np.nda
     near[half_line[said[half_at] & 2 > 0]] = True
     near &= new
     some = np.flatnonzero(~new | near)
-    whole = lines.whole().view(np.int64)
-    texts: dict[int, list[str]] = {}
-    words, without = [None] * len(some), [None] * len(some)
-    for i, line in enumerate(some):
-        if near[line]:
-            row = int(lines.row[line])
-            if row not in texts:
-                texts = {row: docs["text"][row].as_py().split("\n")}
-            words[i], without[i] = texts[row][lines.number[line]], lines.without(line).view(np.int64)
+    parts, of, texts = [], -1, []
+    for line in some:
+        if near[line] and lines.row[line] != of:
+            of = lines.row[line]
+            parts = docs["text"][int(of)].as_py().split("\n")
+        texts.append(parts[lines.number[line]] if near[line] else None)
     return pa.table({"grp": np.full(len(some), grp), "row": lines.row[some].astype(np.int32), "line": lines.number[some].astype(np.int32),
-                     "doc_id": docs["doc_id"].take(pa.array(lines.row[some])),
-                     "whole": pa.array(whole[some], mask=~near[some]), "without": pa.array(without, pa.list_(pa.int64())),
-                     "text": pa.array(words, pa.string())})
+                     "doc_id": docs["doc_id"].take(pa.array(lines.row[some])), "text": pa.array(texts, pa.string())})
+
+
+def _variant_keys(lines_in_order: pa.Table) -> tuple:
+    """The keys under which each line is entered: itself, its variants, and its variants with the missing word's place."""
+    lines = Lines(lines_in_order["text"])
+    line, place, without = lines.without()
+    keys = np.concatenate([without, lines.whole(), join_hashes(without, place.astype(np.uint64))])
+    kinds = np.repeat([VARIANT, WHOLE, PLACE], [len(without), len(lines.size), len(without)])
+    owner = lines.row[np.concatenate([line, np.arange(len(lines.size)), line])]
+    order = np.lexsort((owner, kinds, keys))
+    k, t = keys[order], kinds[order]
+    new = np.r_[True, (k[1:] != k[:-1]) | (t[1:] != t[:-1])][:len(k)]
+    first, entry = order[new], np.empty(len(order), np.int64)
+    entry[order] = np.cumsum(new) - 1
+    by_row = np.argsort(owner[first], kind="stable")
+    rank = np.empty(len(first), np.int64)
+    rank[by_row] = np.arange(len(first))
+    first = first[by_row]
+    return keys[first], owner[first], kinds[first], (owner, rank[entry])
+
+
+def _earliest_partner(keys: np.ndarray, ids: np.ndarray, groups: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    """The smallest line that meets each entry: whole lines meet variants, variants with a place meet their like."""
+    order, begins, sizes = exchange.same_keys(keys)
+    ids, kinds = ids[order], kinds[order]
+    partner = np.empty(len(keys), np.int64)
+    for mine, other in ((VARIANT, WHOLE), (WHOLE, VARIANT), (PLACE, PLACE)):
+        least = np.repeat(np.minimum.reduceat(np.where(kinds == other, ids, exchange.LAST), begins), sizes)
+        partner[order[kinds == mine]] = least[kinds == mine]
+    return partner
+
+
+def _pairs(grp: int, lines_in_order: pa.Table, found: tuple, said: np.ndarray) -> pa.Table:
+    """Each line that has an earlier partner, with the earliest."""
+    owner, entry = found[3]
+    number = lines_in_order["doc_id"].to_numpy()
+    best = np.full(len(number), exchange.LAST)
+    np.minimum.at(best, owner, said[entry])
+    later = best < number
+    return pa.table({"number": number[later], "earlier": best[later]})
 
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ascii_space = " \t\n\r\x0b\x0c"
-    split = lambda text: [w for w in text.translate(str.maketrans(ascii_space, " " * 6)).split(" ") if w]
+    blanks = str.maketrans("\t\n\r\x0b\x0c", " " * 5)
+    split = lambda text: [w for w in text.translate(blanks).split(" ") if w]
     for batch in batches:
         keep = [within_one_edit(split(a), split(b)) for a, b in zip(batch["text"].to_pylist(), batch["other"].to_pylist())]
         yield batch.select(["grp", "row", "line"]).filter(pa.array(keep, pa.bool_()))
@@ -134,20 +172,14 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _near_repeats(lines: DataFrame) -> DataFrame:
     """(grp, row, line) of the lines that have an earlier partner one word away."""
-    at = F.struct(F.coalesce("doc_id", F.lit(exchange.LAST)).alias("doc_id"), "grp", "row", "line")
-    near = lines.where("whole is not null").select(at.alias("at"), "whole", "without", "text")
-    # A whole line meets variants of longer lines; variants that lack the word at the same place meet each other.
-    entry = lambda key, kind: F.struct(key.alias("key"), F.lit(kind).alias("kind"))
-    entries = near.select("at", F.explode(F.concat(
-        F.array(entry(F.col("whole"), "whole")), F.transform("without", lambda k: entry(k, "variant")),
-        F.transform("without", lambda k, i: entry(F.xxhash64(k, i), "place")))).alias("e")).select("at", "e.key", "e.kind")
-    first = entries.groupBy("key", "kind").agg(F.min("at").alias("earliest"))
-    meets = F.when(F.col("kind") == "whole", "variant").when(F.col("kind") == "variant", "whole").otherwise("place")
-    pairs = (entries.withColumn("kind", meets).join(first, ["key", "kind"]).where("earliest < at")
-             .groupBy("at").agg(F.min("earliest").alias("earliest")))
-    texts = near.select("at", "text")
-    return (pairs.join(texts, "at").join(texts.select(F.col("at").alias("earliest"), F.col("text").alias("other")), "earliest")
-            .select("at.grp", "at.row", "at.line", "text", "other").mapInArrow(_verified, "grp long, row int, line int"))
+    near = stored(lines.where("text is not null").orderBy(F.asc_nulls_last("doc_id"), "grp", "row", "line")
+                  .withColumn("number", F.monotonically_increasing_id()), "near-lines")
+    dealt, buckets = exchange.deal_documents(near.select(F.col("number").alias("doc_id"), "text"), key_share=6)
+    replies = exchange.ask(dealt, buckets, _variant_keys, _earliest_partner, np.int64)
+    pairs = exchange.with_replies(dealt, replies, buckets, _variant_keys, _pairs, "number long, earlier long", np.int64)
+    others = near.select(F.col("number").alias("earlier"), F.col("text").alias("other"))
+    return (pairs.join(near, "number").join(others, "earlier").select("grp", "row", "line", "text", "other")
+            .mapInArrow(_verified, "grp long, row int, line int"))
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -164,7 +196,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     dealt, buckets = exchange.deal_documents(docs)
     replies = exchange.ask(dealt, buckets, _keys_of, _answer)
     lines = stored(exchange.with_replies(dealt, replies, buckets, _keys_of, _repeats_and_candidates, LINES), "lines")
-    removed = lines.where("whole is null").select("grp", "row", "line").union(_near_repeats(lines))
+    removed = lines.where("text is null").select("grp", "row", "line").union(_near_repeats(lines))
 
     def finish(docs: pa.Table, removed: pa.Table) -> pa.Table:
         gone: dict[int, set[int]] = {}
