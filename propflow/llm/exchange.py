@@ -74,13 +74,18 @@ def _by_bucket(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def ask(dealt: DataFrame, buckets: int, keys_of: KeysOf,
-        answer: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray], kind: type = np.uint8) -> DataFrame:
+        answer: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray], kind: type = np.uint8,
+        key_bytes: int = 8) -> DataFrame:
     """(grp, bucket, reply): one value for each key that a group sent.
 
     ``keys_of(documents)`` gives distinct keys, the document that each belongs
     to (ascending), a number up to 255 for each, and anything that
     ``with_replies`` should hand on. ``answer(keys, doc_ids, groups, numbers)``
     gives an array with a value of type ``kind`` for each key of a bucket.
+
+    Where two keys may now and then be taken for one, ``key_bytes`` makes the
+    shuffle smaller: only so many low bytes are sent, and keys that agree in
+    them are told apart by their bucket alone.
     """
 
     def send(group: pa.Table) -> pa.Table:
@@ -93,7 +98,8 @@ def ask(dealt: DataFrame, buckets: int, keys_of: KeysOf,
             at = order[bounds[b]:bounds[b + 1]]
             row = rows[at]
             first = np.flatnonzero(np.r_[True, row[1:] != row[:-1]])
-            out.append((int(b), grp, keys[at].tobytes(), numbers[at].astype(np.uint8).tobytes(),
+            short = keys[at].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :key_bytes]
+            out.append((int(b), grp, short.tobytes(), numbers[at].astype(np.uint8).tobytes(),
                         ids[row[first]].tobytes(), np.diff(np.r_[first, len(at)]).astype(np.int32).tobytes()))
         kinds = (pa.int32(), pa.int64(), *[pa.binary()] * 4)
         return pa.table([pa.array([x[i] for x in out], kind) for i, kind in enumerate(kinds)],
@@ -102,11 +108,13 @@ def ask(dealt: DataFrame, buckets: int, keys_of: KeysOf,
     def reply(packets: pa.Table) -> pa.Table:
         packets = packets.combine_chunks()
         read = lambda name, kind: [np.frombuffer(x.as_buffer(), kind) for x in packets[name]]
-        keys = read("keys", np.uint64)
-        sizes = np.array([len(x) for x in keys])
+        short = read("keys", np.uint8)
+        sizes = np.array([len(x) // key_bytes for x in short])
+        keys = np.zeros((sizes.sum(), 8), np.uint8)
+        keys[:, :key_bytes] = np.concatenate(short).reshape(-1, key_bytes)
         ids = np.repeat(np.concatenate(read("ids", np.int64)), np.concatenate(read("runs", np.int32)))
         groups = np.repeat(packets["grp"].to_numpy(), sizes)
-        said = answer(np.concatenate(keys), ids, groups, np.concatenate(read("numbers", np.uint8))).astype(kind)
+        said = answer(keys.view("<u8").ravel(), ids, groups, np.concatenate(read("numbers", np.uint8))).astype(kind)
         ends = np.cumsum(sizes)
         return pa.table({"grp": packets["grp"], "bucket": packets["bucket"],
                          "reply": pa.array([said[e - n:e].tobytes() for e, n in zip(ends, sizes)], pa.binary())})

@@ -97,7 +97,8 @@ def _document_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
                          "shared": pa.array(sets, pa.binary()), "counts": pa.array(numbers, pa.binary())})
 
     dealt, buckets = exchange.deal_documents(docs)
-    replies = exchange.ask(dealt, buckets, keys_of, _log_count)
+    # Counts only sort and rule out: two shingles counted as one cost work, never a link.
+    replies = exchange.ask(dealt, buckets, keys_of, _log_count, key_bytes=5)
     return exchange.with_replies(dealt, replies, buckets, keys_of, finish, SETS)
 
 
