@@ -91,7 +91,7 @@ def find_phrases(phrases: Phrases, slop: int, bounds: np.ndarray, terms: np.ndar
     """(phrase, place, exact) of every match in one segment.
 
     In a match each word stands at most ``slop`` words off its place relative
-    to the phrase's rarest word, within one document; in an exact one none is off.
+    to the phrase's first word, within one document; in an exact one none is off.
     """
     none = np.zeros(0, np.int64)
     if not len(terms) or not len(phrases.words):
@@ -112,14 +112,21 @@ def find_phrases(phrases: Phrases, slop: int, bounds: np.ndarray, terms: np.ndar
     begin = places[spread(term_bounds[rarest], counts)] - order[phrase, 0]
     doc = np.searchsorted(bounds, begin + order[phrase, 0], side="right") - 1
     low, high = bounds[doc], bounds[doc + 1]
+    if slop:  # the first word may stand up to ``slop`` words off
+        begin = (begin[:, None] + np.arange(-slop, slop + 1)).ravel()
+        phrase, begin, doc = np.unique(np.stack([np.repeat(phrase, 2 * slop + 1), begin, np.repeat(doc, 2 * slop + 1)]), axis=1)
+        inside = (begin >= bounds[doc]) & (begin < bounds[doc + 1])
+        phrase, begin, doc = phrase[inside], begin[inside], doc[inside]
+        low, high = bounds[doc], bounds[doc + 1]
     exact = np.ones(len(begin), bool)
     for rank in range(words.shape[1]):
         offset = order[phrase, rank]
         needed = used[phrase, offset]
         word, place = words[phrase, offset] << 32, begin + offset
-        first = np.searchsorted(posted, word | np.maximum(place - slop, low))
+        slack = np.where(offset == 0, 0, slop)
+        first = np.searchsorted(posted, word | np.maximum(place - slack, low))
         found = np.r_[posted, -1][first]
-        near = found <= (word | np.minimum(place + slop, high - 1))
+        near = found <= (word | np.minimum(place + slack, high - 1))
         near &= found >= 0
         if slop:
             there = np.r_[posted, -1][np.searchsorted(posted, word | np.maximum(place, low))] == (word | np.maximum(place, 0))
