@@ -4,10 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _as_number(c: Column) -> Column:
-    # Microseconds since the epoch, computed zone-free (no session time zone).
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_diff("MICROSECOND", epoch, c)
+def _since_epoch(c: Column) -> Column:
+    # An interval, which can be negated; subtracting zone-free times uses no session time zone.
+    return c - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def order_key(*terms, largest: bool = False) -> Column:
@@ -27,16 +26,15 @@ def order_key(*terms, largest: bool = False) -> Column:
         flag = c.isNull() if (prefer_value != largest) else c.isNotNull()
         fields.append(flag.alias(f"n{i}"))
         flip = (direction == "desc") != largest
-        fields.append((-_as_number(c) if flip else c).alias(f"v{i}"))
+        fields.append((-_since_epoch(c) if flip else c).alias(f"v{i}"))
     return F.struct(*fields)
 
 
 def pick_one(df: DataFrame, keys, key: Column, columns=None, largest: bool = False) -> DataFrame:
     """One row per ``keys``: the row whose ``key`` is smallest (or largest).
 
-    A grouped ``min_by``/``max_by``: Spark aggregates partially on the map side
-    before the shuffle on ``keys``, so there is no window sort of whole
-    partitions. ``key`` must be a total order on the rows that differ.
+    A grouped ``min_by``/``max_by``: Spark aggregates partially on the map side,
+    by sorting, so repeated keys are reduced before the shuffle. ``key`` must be a total order on the rows that differ.
     """
     columns = columns or list(df.columns)
     rest = [c for c in columns if c not in keys]

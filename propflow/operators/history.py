@@ -141,10 +141,10 @@ def with_sequence_key(df: DataFrame, order_cols, name: str = "listing_sk", start
 def with_hash_key(df: DataFrame, name: str = "listing_sk", key: str = S.LISTING_KEY,
                   ts: str = "effective_from") -> DataFrame:
     """Deterministic surrogate key: lower-case hex MD5 of ``key-yyyy-MM-dd HH:mm:ss.SSSSSS``."""
-    text = F.concat_ws(
-        "-", F.coalesce(F.col(key), F.lit("")),
-        F.coalesce(F.date_format(F.col(ts), "yyyy-MM-dd HH:mm:ss.SSSSSS"), F.lit("")),
-    )
+    # The cast of a zone-free time drops trailing zeros but never asks for a session time zone.
+    plain = F.col(ts).cast("string")
+    micros = F.concat(F.substring(plain, 1, 19), F.lit("."), F.rpad(F.substring(plain, 21, 6), 6, "0"))
+    text = F.concat_ws("-", F.coalesce(F.col(key), F.lit("")), F.coalesce(micros, F.lit("")))
     return df.withColumn(name, F.md5(text))
 
 
@@ -234,6 +234,17 @@ def apply_export(history: DataFrame, batch: DataFrame, batch_ts, tracked=S.TRACK
 
 # -- views over the history --------------------------------------------------------
 
+def history_known_at(history: DataFrame, at) -> DataFrame:
+    """The history table as it stood after the export of time ``at``: later steps undone."""
+    t = ntz(at)
+    still_open = F.col("effective_to").isNull() | (F.col("effective_to") > t)
+    return history.where(F.col("effective_from") <= t).withColumns({
+        "effective_to": F.when(~still_open, F.col("effective_to")),
+        "is_current": F.col("is_current") | still_open,
+        "is_active": F.col("is_active") | still_open,
+    })
+
+
 def current_listings(history: DataFrame) -> DataFrame:
     """Open, active versions: one row per listing present in the newest export."""
     return history.where(F.col("is_current") & F.col("is_active")).select(

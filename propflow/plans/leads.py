@@ -50,9 +50,10 @@ def run_lead_load(store, cleaned: DataFrame, current: DataFrame, run_token: str
 
     The merge source is checked for NULL required columns before anything is
     written. A rerun over the same leads (same ``run_token``) changes nothing.
-    With ``run_ts`` the contacts merged and newly quarantined by this run are
+    With ``run_ts`` the contacts new to the fact and newly quarantined by this run are
     logged, which the retry report reads.
     """
+    current = store.replace(current, "current_listings")
     source = lead_fact(cleaned, current).persist()
     L.check_required(source)
     target = store.read("fact_leads")
@@ -63,10 +64,10 @@ def run_lead_load(store, cleaned: DataFrame, current: DataFrame, run_token: str
     store.append(new_q, "fact_leads_quarantine", run_token)
     if run_ts is not None:
         t = ntz(run_ts).alias("run_ts")
-        store.append(source.select("contact_id", t), "merge_log", run_token)
+        new = source if target is None else source.join(target.select("contact_id"), "contact_id", "left_anti")
+        store.append(new.select("contact_id", t), "admission_log", run_token)
         store.append(new_q.where(F.col("contact_id").isNotNull()).select("contact_id", t).distinct(),
                      "quarantine_log", run_token)
-    store.replace(current, "current_listings")
     store.publish_view("fact_leads_contacts_active", _active_view)
     source.unpersist()
     new_q.unpersist()

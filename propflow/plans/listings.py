@@ -59,7 +59,7 @@ def write_history(store, versions: DataFrame, name: str = "listing_history") ->
     """Number versions, write them as a new table version and record the last batch time."""
     keyed = H.history_with_sequence_keys(versions)
     out = store.replace(keyed, name)
-    put_last_applied(store, name, versions.agg(F.max("effective_from").alias("t")).first()["t"])
+    put_last_applied(store, name, out.agg(F.max("effective_from").alias("t")).first()["t"])
     return out
 
 

@@ -30,6 +30,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._views = {}
+        self._schemas = {}  # of tables written by this object, so that reading them starts no job
         jvm = spark.sparkContext._jvm
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._Path = jvm.org.apache.hadoop.fs.Path
@@ -66,6 +67,7 @@ class TableStore:
         """The newest committed version of a table, or its appended chunks."""
         vs = self.versions(name)
         reader = self.spark.read
+        schema = schema or self._schemas.get(name)
         if schema is not None:
             reader = reader.schema(schema)
         if vs:
@@ -85,8 +87,9 @@ class TableStore:
         nxt = (max(nums) + 1) if nums else 1
         target = f"{self.path(name)}/v={nxt:06d}"
         df.write.mode("overwrite").parquet(target)
+        self._schemas[name] = df.schema
         self._republish()
-        return self.spark.read.parquet(target)
+        return self.spark.read.schema(df.schema).parquet(target)
 
     # -- appended tables -------------------------------------------------------
     def _chunks(self, name: str):
@@ -113,29 +116,35 @@ class TableStore:
         df.write.mode("overwrite").parquet(f"{self.path(name)}/chunk={token}")
         self._republish()
 
-    def has_chunk(self, name: str, token: str) -> bool:
-        return self._exists(f"{self.path(name)}/chunk={token}/_SUCCESS")
-
     # -- small state values ------------------------------------------------------
     def put_state(self, name: str, row: dict) -> None:
         """Store one small JSON document of job state (for example the last applied time).
 
-        Written to a temporary name and renamed, so a reader sees the old or the
-        new document, never a partial one.
+        Each document is a new numbered file, written under a temporary name and
+        renamed. Readers take the newest, so a stop at any point leaves the old
+        or the new document, never none.
         """
-        final = self._Path(f"{self.root}/_state/{name}.json")
-        tmp = self._Path(f"{self.root}/_state/{name}.json.{uuid.uuid4().hex}.tmp")
+        number = max(self._state_numbers(name), default=0) + 1
+        final = self._Path(f"{self.root}/_state/{name}/{number:09d}.json")
+        tmp = self._Path(f"{self.root}/_state/{name}/{uuid.uuid4().hex}.tmp")
         out = self._fs.create(tmp, True)
         out.write(bytearray(json.dumps(row, default=str).encode("utf-8")))
         out.close()
-        if self._fs.exists(final):
-            self._fs.delete(final, False)
-        self._fs.rename(tmp, final)
+        if not self._fs.rename(tmp, final):
+            raise OSError(f"could not store the state {name}")
+
+    def _state_numbers(self, name: str) -> list[int]:
+        folder = self._Path(f"{self.root}/_state/{name}")
+        if not self._fs.exists(folder):
+            return []
+        names = [s.getPath().getName() for s in self._fs.listStatus(folder)]
+        return [int(n[:-5]) for n in names if n.endswith(".json")]
 
     def get_state(self, name: str) -> dict | None:
-        p = self._Path(f"{self.root}/_state/{name}.json")
-        if not self._fs.exists(p):
+        numbers = self._state_numbers(name)
+        if not numbers:
             return None
+        p = self._Path(f"{self.root}/_state/{name}/{max(numbers):09d}.json")
         stream = self._fs.open(p)
         try:
             data = self._io.toByteArray(stream)
