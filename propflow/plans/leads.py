@@ -96,9 +96,16 @@ def quarantine_leads(spark: SparkSession, data_dir: str, root: str = None) -> Da
     return store.read("fact_leads_quarantine")
 
 
-def fact_and_current(spark: SparkSession, data_dir: str):
-    current = PL.current_listing_frame(spark, data_dir)
-    return lead_fact(cleaned_leads(spark, data_dir), current), current
+def fact_and_current(spark: SparkSession, data_dir: str, history: DataFrame = None):
+    """The lead fact and current listings of all landed data, as stored tables.
+
+    Marts and reports read both several times; stored, the raw feeds are
+    typed and the history is built once. ``history`` saves building it again.
+    """
+    store = run_store(spark, "lead-inputs")
+    current = PL.current_listing_frame(spark, data_dir) if history is None else H.current_listings(history)
+    current = store.replace(current, "current_listings")
+    return store.replace(lead_fact(cleaned_leads(spark, data_dir), current), "fact_leads"), current
 
 
 def active_leads(spark: SparkSession, data_dir: str, root: str = None) -> DataFrame:
@@ -125,7 +132,7 @@ def lead_fact_upsert(spark: SparkSession, data_dir: str, root: str = None, cutof
     """Merge leads landed from ``cutoff`` into the fact built from earlier ones."""
     store = run_store(spark, "upsert", root)
     cleaned = cleaned_leads(spark, data_dir)
-    current = PL.current_listing_frame(spark, data_dir)
+    current = store.replace(PL.current_listing_frame(spark, data_dir), "current_listings")
     cut = ntz(cutoff)
     if store.read("fact_leads") is None:
         store.replace(lead_fact(cleaned.where(F.col("ingested_at") < cut), current), "fact_leads")
@@ -242,9 +249,9 @@ def daily_lead_trend(spark, data_dir):
 
 
 def price_drop_impact(spark, data_dir):
-    fact, _ = fact_and_current(spark, data_dir)
-    drops = H.price_drops(PL.history_versions(spark, data_dir))
-    return A.price_drop_impact(drops, fact)
+    history = PL.stored_versions(spark, data_dir)
+    fact, _ = fact_and_current(spark, data_dir, history)
+    return A.price_drop_impact(H.price_drops(history), fact)
 
 
 def demand_supply_index(spark, data_dir):
@@ -258,15 +265,17 @@ def stale_listings(spark, data_dir, as_of=AS_OF):
 
 
 def leads_at_contact_version(spark, data_dir):
-    fact, _ = fact_and_current(spark, data_dir)
-    return L.leads_at_contact_version(fact, PL.history_versions(spark, data_dir))
+    history = PL.stored_versions(spark, data_dir)
+    fact, _ = fact_and_current(spark, data_dir, history)
+    return L.leads_at_contact_version(fact, history)
 
 
 def daily_demand_supply(spark, data_dir):
-    staged = cleaning.stage_listings_by_export(feeds.loaded_listings(spark, data_dir))
-    hist = H.build_history(staged)
+    store = run_store(spark, "daily-demand")
+    staged = store.replace(cleaning.stage_listings_by_export(feeds.loaded_listings(spark, data_dir)), "staged_exports")
+    hist = store.replace(H.build_history(staged), "listing_versions")
     supply = H.active_supply_by_export(hist, H.export_calendar(staged))
-    fact = lead_fact(cleaned_leads(spark, data_dir), H.current_listings(hist))
+    fact, _ = fact_and_current(spark, data_dir, hist)
     demand = L.leads_at_contact_version(fact, hist).where("live_at_contact")
     return A.daily_demand_supply(supply, demand)
 

@@ -55,6 +55,11 @@ def history_versions(spark: SparkSession, data_dir: str, before=None, rule=H.SEN
     return H.build_history(staged, rule=rule)
 
 
+def stored_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History versions of every export, stored for jobs that read them more than once."""
+    return run_store(spark, "versions").replace(history_versions(spark, data_dir), "listing_versions")
+
+
 def write_history(store, versions: DataFrame, name: str = "listing_history") -> DataFrame:
     """Number versions, write them as a new table version and record the last batch time."""
     keyed = H.history_with_sequence_keys(versions)

@@ -22,9 +22,6 @@ def text_schema(fields):
     return T.StructType([T.StructField(f, T.StringType(), True) for f in fields])
 
 
-LISTING_FILE_SCHEMA = text_schema(LISTING_FILE_FIELDS)
-LEAD_FILE_SCHEMA = text_schema(LEAD_FILE_FIELDS)
-
 # Loaded (typed) raw listings, with lineage.
 RAW_LISTING_COLUMNS = [
     "listing_id", "property_type", "city", "region", "price", "created_at",
@@ -48,11 +45,6 @@ HISTORY_COLUMNS = [
     "is_current", "is_active", "batch_ts", "file_name", "ingested_at",
 ]
 
-CURRENT_LISTING_COLUMNS = [
-    "listing_id", "property_type", "city", "region", "price", "agent_id",
-    "source_created_at", "source_updated_at", "active_from", "snapshot_ts",
-]
-
 # Lead fact.
 FACT_COLUMNS = [
     "contact_id", "listing_id", "contact_source", "contact_timestamp",

@@ -71,11 +71,6 @@ def type_listings(text_rows: DataFrame, ingested_at=None) -> DataFrame:
     )
 
 
-def skipped_listing_rows(text_rows: DataFrame) -> DataFrame:
-    """The listing rows a load skips for unreadable times."""
-    return text_rows.where(unreadable_time("created_at") | unreadable_time("updated_at"))
-
-
 def type_leads(text_rows: DataFrame, ingested_at=None) -> DataFrame:
     """Type loaded lead rows; rows with unreadable contact times are skipped."""
     df = text_rows
@@ -91,20 +86,6 @@ def type_leads(text_rows: DataFrame, ingested_at=None) -> DataFrame:
     )
 
 
-def load_listing_files(spark: SparkSession, landing_dir: str, ingested_at=None) -> DataFrame:
-    """Read and type every listings export file in the landing area."""
-    rows = read_delimited(spark, landing_dir, LISTING_FILES, S.LISTING_FILE_FIELDS)
-    rows = rows.withColumn("ingested_at", F.lit(None).cast("timestamp_ntz"))
-    return type_listings(rows, ingested_at if ingested_at is not None else F.localtimestamp())
-
-
-def load_lead_files(spark: SparkSession, landing_dir: str, ingested_at=None) -> DataFrame:
-    """Read and type every leads file in the landing area."""
-    rows = read_delimited(spark, landing_dir, LEAD_FILES, S.LEAD_FILE_FIELDS)
-    rows = rows.withColumn("ingested_at", F.lit(None).cast("timestamp_ntz"))
-    return type_leads(rows, ingested_at if ingested_at is not None else F.localtimestamp())
-
-
 def read_feed_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A landed feed or catalog table stored as ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
