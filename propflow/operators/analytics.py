@@ -188,3 +188,18 @@ def daily_demand_supply(supply: DataFrame, demand_rows: DataFrame) -> DataFrame:
         round_half_away(idx, 4).alias("demand_supply_index"),
     )
 
+
+
+def price_history_by_region(history: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Median and quartile spread of the prices of live listings, per export, region and type.
+
+    Every export lists each live listing once, so the versions live at each
+    export are as many as the rows of the exports; counts of equal prices are
+    summed before the shuffle. The calendar has one row per export.
+    """
+    live = history.select("region", "property_type", F.col("price").cast("double").alias("price"), "effective_from", "effective_to").join(
+        F.broadcast(calendar.select("batch_ts")),
+        (F.col("effective_from") <= F.col("batch_ts")) & (F.col("effective_to").isNull() | (F.col("effective_to") > F.col("batch_ts"))))
+    return live.groupBy("batch_ts", "region", "property_type").agg(
+        F.count("price").alias("priced_listings"), F.median("price").alias("median_price"),
+        (F.percentile("price", 0.75) - F.percentile("price", 0.25)).alias("price_spread"))

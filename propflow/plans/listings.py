@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from propflow.functions import ntz
 from propflow import schemas as S
+from propflow.operators import analytics as A
 from propflow.operators import cleaning, history as H
 from propflow.plans.workspace import run_store
 from propflow.sources import feeds
@@ -111,6 +112,13 @@ def daily_active_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.active_supply_by_export(hist, H.export_calendar(staged))
 
 
+def listing_price_history_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and spread of asking prices at each export, to follow the market over time."""
+    store = run_store(spark, "price-history")
+    staged = store.replace(cleaning.stage_listings_by_export(feeds.loaded_listings(spark, data_dir)), "staged_exports")
+    return A.price_history_by_region(H.build_history(staged), H.export_calendar(staged))
+
+
 def price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.price_alerts(history_versions(spark, data_dir))
 
