@@ -13,6 +13,7 @@ from propflow.functions.timediff import (
     hour_boundaries,
     round_half_away,
     safe_ratio,
+    seconds_between,
 )
 
 __all__ = [
@@ -25,6 +26,7 @@ __all__ = [
     "pick_one",
     "round_half_away",
     "safe_ratio",
+    "seconds_between",
     "unreadable_time",
     "whole_price",
 ]

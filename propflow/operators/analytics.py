@@ -8,7 +8,8 @@ listing never sends its leads through a join.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from propflow.functions import day_boundaries, hour_boundaries, ntz, round_half_away, safe_ratio
+from propflow.functions import day_boundaries, hour_boundaries, ntz, round_half_away, safe_ratio, seconds_between
+
 
 def _leads_per_listing(active: DataFrame) -> DataFrame:
     return active.groupBy("listing_id").agg(F.count("contact_id").alias("leads_cnt"))
@@ -189,7 +190,6 @@ def daily_demand_supply(supply: DataFrame, demand_rows: DataFrame) -> DataFrame:
     )
 
 
-
 def price_history_by_region(history: DataFrame, calendar: DataFrame) -> DataFrame:
     """Median and quartile spread of the prices of live listings, per export, region and type.
 
@@ -203,3 +203,64 @@ def price_history_by_region(history: DataFrame, calendar: DataFrame) -> DataFram
     return live.groupBy("batch_ts", "region", "property_type").agg(
         F.count("price").alias("priced_listings"), F.median("price").alias("median_price"),
         (F.percentile("price", 0.75) - F.percentile("price", 0.25)).alias("price_spread"))
+
+
+def agent_digest(current: DataFrame, active: DataFrame, as_of) -> DataFrame:
+    """Per agent: current listings, the leads on them, and those gone silent.
+
+    A lead counts for the agent who has the listing now.
+    """
+    silent = stale_listings(current, active, as_of).select("listing_id", F.col("listing_id").alias("_silent"))
+    rows = current.select("listing_id", "agent_id").join(_leads_per_listing(active), "listing_id", "left") \
+        .join(silent, "listing_id", "left")
+    return rows.groupBy("agent_id").agg(
+        F.count(F.lit(1)).alias("active_listings"),
+        F.coalesce(F.sum("leads_cnt"), F.lit(0)).cast("bigint").alias("leads"),
+        F.sort_array(F.collect_list("_silent")).alias("silent_listings"))
+
+
+def underperforming_listings(current: DataFrame, active: DataFrame, history: DataFrame, as_of) -> DataFrame:
+    """Leads of each current listing against those expected for its region, type and time live.
+
+    Expected is the group's median rate of leads a day times the listing's
+    live days; time between a delisting and a return does not count.
+    """
+    live = history.groupBy("listing_id").agg(
+        (F.sum(seconds_between("effective_from", F.coalesce("effective_to", ntz(as_of)))).cast("double") / 86_400)
+        .alias("live_days"))
+    rows = current.select("listing_id", "region", "property_type").join(live, "listing_id") \
+        .join(_leads_per_listing(active), "listing_id", "left") \
+        .withColumn("leads", F.coalesce("leads_cnt", F.lit(0)).cast("bigint"))
+    usual = rows.groupBy(F.col("region").alias("_region"), F.col("property_type").alias("_type")).agg(
+        F.median(safe_ratio(F.col("leads"), F.col("live_days"))).alias("_rate"))
+    expected = F.col("live_days") * F.col("_rate")
+    return rows.join(usual, F.col("region").eqNullSafe(F.col("_region")) & F.col("property_type").eqNullSafe(F.col("_type"))) \
+        .select("listing_id", "region", "property_type", "live_days", "leads", expected.alias("expected_leads"),
+                safe_ratio(F.col("leads"), expected).alias("performance"))
+
+
+def time_on_market(history: DataFrame, newest_export) -> DataFrame:
+    """Share of listings still on the market at each age, per property type.
+
+    The Kaplan-Meier estimate: a live listing counts as at risk up to its age
+    at ``newest_export`` (a Column), and a listing first seen at some age only from that age on.
+    Listings are counted per age first, so the running sums see one row per type and day of age.
+    """
+    age = lambda at: day_boundaries(F.col("_created"), at)
+    listings = history.groupBy("listing_id").agg(
+        F.min_by("source_created_at", "effective_from").alias("_created"), F.min("effective_from").alias("_from"),
+        F.max_by(F.struct("property_type", "effective_to"), "effective_from").alias("_last"),
+    ).where(F.col("_created").isNotNull()).select(
+        F.col("_last.property_type").alias("property_type"), age(F.col("_from")).alias("entry"),
+        age(F.coalesce("_last.effective_to", newest_export)).alias("exit"),
+        F.col("_last.effective_to").isNotNull().cast("int").alias("left"))
+    # Each listing enters at one age and is gone from the day after its exit.
+    steps = listings.select("property_type", F.inline(F.array(
+        F.struct(F.col("entry").alias("age_days"), F.lit(1).alias("risk"), F.lit(0).alias("left")),
+        F.struct(F.col("exit").alias("age_days"), F.lit(0).alias("risk"), F.col("left").alias("left")),
+        F.struct((F.col("exit") + 1).alias("age_days"), F.lit(-1).alias("risk"), F.lit(0).alias("left")))))
+    ages = Window.partitionBy("property_type").orderBy("age_days")
+    counts = steps.groupBy("property_type", "age_days").agg(F.sum("risk").alias("risk"), F.sum("left").alias("delisted")) \
+        .withColumn("at_risk", F.sum("risk").over(ages)).where(F.col("delisted") > 0)
+    return counts.select("property_type", "age_days", "at_risk", "delisted",
+                         F.product(1 - F.col("delisted") / F.col("at_risk")).over(ages).alias("share_remaining"))

@@ -232,6 +232,22 @@ def apply_export(history: DataFrame, batch: DataFrame, batch_ts, tracked=S.TRACK
     )
 
 
+def compare_histories(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Versions on which two histories disagree, matched by listing and start.
+
+    Returns the key, both sides (``l`` and ``r`` structs, NULL where a side lacks the
+    version) and ``differing``, the names of the columns that differ in
+    alphabetical order (empty for one-sided versions). Surrogate keys are not compared.
+    """
+    key = ["listing_id", "effective_from"]
+    rest = sorted(set(S.HISTORY_COLUMNS) - {*key, "listing_sk"})
+    both = left.select(*key, F.struct(*rest).alias("l")).join(right.select(*key, F.struct(*rest).alias("r")), key, "full_outer")
+    names = F.array_compact(F.array(*[F.when(~F.col(f"l.{c}").eqNullSafe(F.col(f"r.{c}")), F.lit(c)) for c in rest]))
+    matched = F.col("l").isNotNull() & F.col("r").isNotNull()
+    out = both.withColumn("differing", F.when(matched, names).otherwise(F.array().cast("array<string>")))
+    return out.where(~matched | (F.size("differing") > 0))
+
+
 # -- views over the history --------------------------------------------------------
 
 def history_known_at(history: DataFrame, at) -> DataFrame:

@@ -15,6 +15,7 @@ from propflow.operators import cleaning, history as H, leads as L, marts as M
 from propflow.plans import listings as PL
 from propflow.plans.workspace import run_store
 from propflow.sources import feeds
+from propflow.sources.tables import TableStore
 
 AS_OF = dt.datetime(2026, 5, 1, 0, 0, 0)
 UPSERT_FROM = dt.datetime(2026, 4, 15)
@@ -141,6 +142,26 @@ def lead_fact_upsert(spark: SparkSession, data_dir: str, root: str = None, cutof
     return store.replace(L.upsert(target, source), "fact_leads")
 
 
+def incremental_fact_merge(spark: SparkSession, data_dir: str, root: str = None, cutoff=UPSERT_FROM) -> DataFrame:
+    """Merge leads landed from ``cutoff`` into the stored fact, rewriting only files with replaced rows.
+
+    Returns the contacts whose fact row changed. The fact is laid out by batch
+    time, since most repeated deliveries replace recent rows. A second run
+    over the same ``root`` finds nothing to change.
+    """
+    store = run_store(spark, "merge", root)
+    cleaned = cleaned_leads(spark, data_dir)
+    current = store.replace(PL.current_listing_frame(spark, data_dir), "current_listings")
+    if store.read("fact_leads") is None:
+        first = lead_fact(cleaned.where(F.col("ingested_at") < ntz(cutoff)), current)
+        L.check_required(first)
+        store.replace(first.repartitionByRange("snapshot_ts", "contact_id"), "fact_leads")
+    source = store.replace(lead_fact(cleaned.where(F.col("ingested_at") >= ntz(cutoff)), current), "new_leads")
+    L.check_required(source)
+    return store.merge(source, "fact_leads", "contact_id", L.delivery_order()).select(
+        "contact_id", "action", "listing_id", "contact_source", "contact_timestamp", "snapshot_ts", "ingested_at")
+
+
 def append_with_required_check(spark: SparkSession, data_dir: str, root: str = None,
                                load_clock=None) -> DataFrame:
     """Null counts of the required fact columns; append only when all are 0."""
@@ -206,6 +227,40 @@ def report_detailed(spark: SparkSession, data_dir: str, root: str = None) -> Dat
     return spark.table("leads_per_active_listing_detailed")
 
 
+def save_report_views(store) -> None:
+    """Save the active-lead and reporting views for every session that reads the store."""
+    store.save_view("active_leads", "SELECT f.* FROM {fact_leads} f LEFT SEMI JOIN {current_listings} c ON f.listing_id = c.listing_id",
+                    ["fact_leads", "current_listings"])
+    store.save_view("report_summary", "SELECT region, property_type, leads_cnt, listing_cnt FROM {kpi_leads_per_active_listing}",
+                    ["kpi_leads_per_active_listing"])
+    store.save_view("report_detailed",
+                    "SELECT lead_date, region, property_type, leads_cnt, active_listing_cnt FROM {mart_daily_leads_per_listing}",
+                    ["mart_daily_leads_per_listing"])
+
+
+def shared_report_views(spark: SparkSession, data_dir: str, root: str = None, cutoff=UPSERT_FROM) -> DataFrame:
+    """The summary report as other sessions read it after a first and a second load.
+
+    The views are saved once, with the first load (leads landed before ``cutoff``).
+    """
+    store = run_store(spark, "shared-views", root)
+    current = store.replace(PL.current_listing_frame(spark, data_dir), "current_listings")
+    cleaned = store.replace(cleaned_leads(spark, data_dir), "cleaned_leads")
+    for load, rows in (("first", cleaned.where(F.col("ingested_at") < ntz(cutoff))), ("second", cleaned)):
+        fact = run_lead_load(store, rows, current, run_token=load)
+        publish_marts(store, L.active_leads(fact, current), current)
+        if load == "first":
+            save_report_views(store)
+        reader = TableStore(spark.newSession(), store.root)
+        reader.replace(reader.view("report_summary"), f"{load}_read")
+    reads = [store.read(f"{load}_read").select(
+        "region", "property_type", *[(F.col(c) if load == mine else F.lit(0)).alias(f"{mine}_{name}")
+                                     for mine in ("first", "second") for c, name in (("leads_cnt", "leads"), ("listing_cnt", "listings"))])
+        for load in ("first", "second")]
+    return reads[0].unionByName(reads[1]).groupBy("region", "property_type").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("first_leads", "first_listings", "second_leads", "second_listings")])
+
+
 def report_snapshot(spark: SparkSession, data_dir: str, root: str = None) -> DataFrame:
     return publish_lead_marts(spark, data_dir, root)
 
@@ -264,6 +319,19 @@ def stale_listings(spark, data_dir, as_of=AS_OF):
     return A.stale_listings(current, active, as_of)
 
 
+def agent_digest(spark, data_dir, as_of=AS_OF):
+    """What each agent is told: their listings, the leads on them and the silent ones."""
+    active, current = active_and_current(spark, data_dir)
+    return A.agent_digest(current, active, as_of)
+
+
+def underperforming_listings(spark, data_dir, as_of=AS_OF):
+    """Current listings with fewer leads than their region, type and time live suggest."""
+    history = PL.stored_versions(spark, data_dir)
+    active, current = fact_and_current(spark, data_dir, history)
+    return A.underperforming_listings(current, active, history, as_of)
+
+
 def leads_at_contact_version(spark, data_dir):
     history = PL.stored_versions(spark, data_dir)
     fact, _ = fact_and_current(spark, data_dir, history)

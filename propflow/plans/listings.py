@@ -220,3 +220,19 @@ def model_flow_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def open_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.open_listings(model_flow_dimension(spark, data_dir))
+
+
+def flow_parity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions on which the script flow and the model flow disagree, to check logic moved between them."""
+    store = run_store(spark, "parity")
+    staged = store.replace(cleaning.stage_listings_by_export(feeds.loaded_listings(spark, data_dir)), "staged_exports")
+    found = H.compare_histories(H.build_history(staged), H.build_history(staged, rule=H.NULL_SAFE))
+    finding = F.when(F.col("r").isNull(), "script_only").when(F.col("l").isNull(), "model_only").otherwise("differs")
+    return found.select("listing_id", "effective_from", finding.alias("finding"), "differing")
+
+
+def time_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long listings of each type stay on the market, live ones counted fairly."""
+    store = run_store(spark, "time-on-market")
+    staged = store.replace(cleaning.stage_listings_by_export(feeds.loaded_listings(spark, data_dir)), "staged_exports")
+    return A.time_on_market(H.build_history(staged), staged.agg(F.max("snapshot_ts")).scalar())

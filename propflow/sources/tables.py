@@ -7,6 +7,7 @@ a ``_SUCCESS`` marker; an interrupted write is simply never seen. Append-only
 tables (raw feeds, quarantine, load logs) are written as chunks
 ``<root>/<table>/chunk=<token>`` in overwrite mode, so replaying the same
 chunk (a retried micro-batch) rewrites it instead of duplicating it.
+A merge writes only the files whose rows it replaces and commits a new list of files.
 
 One writer per table is assumed. Old versions are kept; pruning them is an
 operational choice left to the owner of the storage.
@@ -18,7 +19,8 @@ import json
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _VERSION = re.compile(r"^v=(\d+)$")
 
@@ -71,7 +73,7 @@ class TableStore:
         if schema is not None:
             reader = reader.schema(schema)
         if vs:
-            return reader.parquet(f"{self.path(name)}/v={vs[-1]:06d}")
+            return reader.parquet(*[f"{self.path(name)}/{f}" for f in self._merged_files(name, vs[-1]) or [f"v={vs[-1]:06d}"]])
         chunks = self._chunks(name)
         if chunks:
             return reader.parquet(*[f"{self.path(name)}/{c}" for c in chunks])
@@ -91,6 +93,51 @@ class TableStore:
         self._republish()
         return self.spark.read.schema(df.schema).parquet(target)
 
+    # -- merged tables ---------------------------------------------------------
+    def _merged_files(self, name: str, version: int) -> list[str] | None:
+        """Files of a table merged since ``version`` was written, else None."""
+        merged = self.get_state(f"{name}-files")
+        return merged["files"] if merged and merged["version"] == version else None
+
+    def _data_files(self, name: str, folder: str) -> list[str]:
+        found = self._fs.listStatus(self._Path(f"{self.path(name)}/{folder}"))
+        return [f"{folder}/{s.getPath().getName()}" for s in found if s.getPath().getName().endswith(".parquet")]
+
+    def merge(self, source: DataFrame, name: str, key: str, rank: Column) -> DataFrame:
+        """Merge ``source`` (one row per ``key``) into a replaced table, leaving untouched files alone.
+
+        A source row is taken if its key is new or its ``rank`` is above that of
+        the stored row. Only files that hold a row to replace are written again.
+        Readers see the merge once its list of files is stored. Returns the
+        rows taken, with ``action`` 'inserted' or 'updated'; a second run takes none.
+        The driver holds one name for each file, as Spark does to read them.
+        """
+        version = self.versions(name)[-1]
+        files = self._merged_files(name, version) or self._data_files(name, f"v={version:06d}")
+        target = self.read(name)
+        columns = target.columns
+        # A file is known by its folder and name.
+        at = F.array_join(F.slice(F.split(F.url_decode("_metadata.file_path"), "/"), -2, 2), "/")
+        stored = target.select(F.col(key), rank.alias("_stored_rank"), at.alias("_file"))
+        taken = source.select(*columns, rank.alias("_rank")).join(stored, key, "left") \
+            .where(F.col("_file").isNull() | (F.col("_rank") > F.col("_stored_rank")))
+        changes = self.replace(taken.select(
+            *columns, "_file", F.when(F.col("_file").isNull(), "inserted").otherwise("updated").alias("action")), f"{name}_changes")
+        report = changes.drop("_file")
+        if changes.isEmpty():
+            return report
+        touched = {r[0] for r in changes.select("_file").where("_file is not null").distinct().collect()}
+        rows = changes.select(*columns)
+        if touched:
+            old = self.spark.read.schema(target.schema).parquet(*[f"{self.path(name)}/{f}" for f in sorted(touched)])
+            rows = old.join(changes.select(key), key, "left_anti").select(*columns).unionByName(rows)
+        folder = f"merge-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path(name)}/{folder}")
+        kept = [f for f in files if f not in touched]
+        self.put_state(f"{name}-files", {"version": version, "files": kept + self._data_files(name, folder)})
+        self._republish()
+        return report
+
     # -- appended tables -------------------------------------------------------
     def _chunks(self, name: str):
         out = []
@@ -171,3 +218,17 @@ class TableStore:
     def _republish(self):
         for name in list(self._views):
             self._publish(name)
+
+    def save_view(self, name: str, query: str, tables: list[str]) -> None:
+        """Store a view for every session that reads this root.
+
+        ``query`` names each of ``tables`` in braces, as ``spark.sql`` does for DataFrames.
+        """
+        self.put_state(f"view-{name}", {"query": query, "tables": tables})
+
+    def view(self, name: str) -> DataFrame:
+        """A saved view over the newest version of its tables."""
+        saved = self.get_state(f"view-{name}")
+        if saved is None:
+            raise KeyError(f"no view {name} under {self.root}")
+        return self.spark.sql(saved["query"], **{t: self.read(t) for t in saved["tables"]})
