@@ -77,10 +77,17 @@ def stage_listings(loaded: DataFrame) -> DataFrame:
     return dedup_listings(latest_snapshot(clean_listings(loaded)), ["listing_id"])
 
 
+def export_rows(loaded: DataFrame) -> DataFrame:
+    """Cleaned rows that belong to a listing and an export, repeats kept."""
+    return clean_listings(loaded).where(F.col("snapshot_ts").isNotNull() & F.col("listing_id").isNotNull())
+
+
 def stage_listings_by_export(loaded: DataFrame) -> DataFrame:
-    """One cleaned row per listing per batch time: the input of history building."""
-    cleaned = clean_listings(loaded).where(F.col("snapshot_ts").isNotNull())
-    return dedup_listings(cleaned, ["listing_id", "snapshot_ts"])
+    """One cleaned row per listing per batch time: the input of history building.
+
+    Rows are partitioned by listing alone, so a history built from them needs no further shuffle or sort.
+    """
+    return dedup_listings(export_rows(loaded).repartition("listing_id"), ["listing_id", "snapshot_ts"])
 
 
 def latest_record_per_listing(loaded: DataFrame) -> DataFrame:

@@ -19,8 +19,6 @@ from propflow import schemas as S
 SENTINEL = "sentinel"
 NULL_SAFE = "null_safe"
 
-VALUE_COLUMNS = S.TRACKED + ["source_created_at", "source_updated_at", "file_name", "ingested_at"]
-
 
 def _sentinel(c: str, side: Column) -> Column:
     return F.coalesce(side, F.lit(-1).cast(S.PRICE_TYPE)) if c == "price" else F.coalesce(side, F.lit(""))
@@ -59,22 +57,24 @@ def export_calendar(batches: DataFrame, ts: str = "snapshot_ts") -> DataFrame:
 
 
 def build_history(staged: DataFrame, tracked=S.TRACKED, rule: str = SENTINEL,
-                  key: str = S.LISTING_KEY) -> DataFrame:
+                  key: str = S.LISTING_KEY, calendar: DataFrame = None) -> DataFrame:
     """Whole type-2 history from every export, in one job (no listing_sk yet).
 
     ``staged`` holds one row per listing per export (``snapshot_ts``). The
     result equals applying the exports one by one in batch-time order:
 
     1. a row opens a version when the listing was absent from the previous
-       export or a tracked value changed; a running sum numbers versions;
+       export or a tracked value changed;
     2. a version takes its values and lineage from its opening row;
     3. it ends at the export after its last row (open if there is none), and
        stays active only when the listing is present in that export.
 
-    All windows are partitioned by the listing key, and the grouping reuses
-    that partitioning, so the job shuffles the staged rows once.
+    All windows are partitioned by the listing key and sorted by export, so
+    the job shuffles and sorts the staged rows once. ``calendar`` is
+    the ``export_calendar`` of the same exports, for callers that can get it
+    from rows that are not deduplicated yet.
     """
-    cal = export_calendar(staged)
+    cal = export_calendar(staged) if calendar is None else calendar
     rows = staged.join(F.broadcast(cal), staged.snapshot_ts == cal.batch_ts).drop("batch_ts")
     w = Window.partitionBy(key).orderBy("snapshot_ts")
     prev = F.lag(F.struct(*[F.col(c) for c in tracked + ["snapshot_ts"]])).over(w)
@@ -85,33 +85,25 @@ def build_history(staged: DataFrame, tracked=S.TRACKED, rule: str = SENTINEL,
         | ~F.col("_prev.snapshot_ts").eqNullSafe(F.col("prev_batch_ts"))
         | changed
     )
-    rows = rows.withColumn("_start", start.cast("int"))
-    rows = rows.withColumn(
-        "_version", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
     present_next = F.col("_next_ts").isNotNull() & (F.col("_next_ts") == F.col("next_batch_ts"))
-    versions = rows.groupBy(key, "_version").agg(
-        F.min_by(F.struct(*[F.col(c) for c in VALUE_COLUMNS], F.col("snapshot_ts")), F.col("snapshot_ts")).alias("_open"),
-        F.max_by(F.struct(F.col("next_batch_ts").alias("end"), present_next.alias("present")),
-                 F.col("snapshot_ts")).alias("_close"),
-    )
+    close = F.struct(F.col("next_batch_ts").alias("end"), present_next.alias("present"))
+    # A version is known by its first and its last row; the first takes the end from the last.
+    rows = rows.withColumn("_start", start)
+    rows = rows.withColumn("_last", F.coalesce(F.lead("_start").over(w), F.lit(True))).where("_start or _last")
+    versions = rows.withColumn("_close", F.when(F.col("_last"), close).otherwise(F.lead(close).over(w))).where("_start")
     is_current = F.col("_close.end").isNull()
     if rule == SENTINEL:
         is_active = is_current | F.col("_close.present")
     else:
         is_active = is_current
     return versions.select(
-        F.col(key),
-        *[F.col("_open")[c].alias(c) for c in S.TRACKED],
-        F.col("_open.source_created_at").alias("source_created_at"),
-        F.col("_open.source_updated_at").alias("source_updated_at"),
-        F.col("_open.snapshot_ts").alias("effective_from"),
+        key, *S.TRACKED, "source_created_at", "source_updated_at",
+        F.col("snapshot_ts").alias("effective_from"),
         F.col("_close.end").alias("effective_to"),
         is_current.alias("is_current"),
         is_active.alias("is_active"),
-        F.col("_open.snapshot_ts").alias("batch_ts"),
-        F.col("_open.file_name").alias("file_name"),
-        F.col("_open.ingested_at").alias("ingested_at"),
+        F.col("snapshot_ts").alias("batch_ts"),
+        "file_name", "ingested_at",
     )
 
 

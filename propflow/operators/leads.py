@@ -62,16 +62,6 @@ def upsert(target: DataFrame, source: DataFrame, key: str = "contact_id") -> Dat
     return kept.select(*S.FACT_COLUMNS).unionByName(source.select(*S.FACT_COLUMNS))
 
 
-def newer_wins_merge(target: DataFrame, source: DataFrame, key: str = "contact_id") -> DataFrame:
-    """Merge where a delivery replaces the stored row only if it is preferred.
-
-    Used by streaming, where batches may arrive in any order: the result is
-    the preferred delivery among everything seen, whatever the batch order.
-    """
-    both = target.select(*S.FACT_COLUMNS).unionByName(source.select(*S.FACT_COLUMNS))
-    return latest_delivery(both)
-
-
 def active_leads(fact: DataFrame, current: DataFrame) -> DataFrame:
     """Fact rows whose listing is still current, columns unchanged."""
     return fact.join(current.select("listing_id"), "listing_id", "left_semi").select(*S.FACT_COLUMNS)

@@ -50,10 +50,11 @@ def stage_listings_by_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_versions(spark: SparkSession, data_dir: str, before=None, rule=H.SENTINEL) -> DataFrame:
     """History versions (no surrogate key) from every export, or those before ``before``."""
-    staged = cleaning.stage_listings_by_export(feeds.loaded_listings(spark, data_dir))
+    loaded = feeds.loaded_listings(spark, data_dir)
     if before is not None:
-        staged = staged.where(F.col("snapshot_ts") < ntz(before))
-    return H.build_history(staged, rule=rule)
+        loaded = loaded.where(F.col("snapshot_ts") < ntz(before))
+    return H.build_history(cleaning.stage_listings_by_export(loaded), rule=rule,
+                           calendar=H.export_calendar(cleaning.export_rows(loaded)))
 
 
 def stored_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,9 +108,8 @@ def listing_lifecycle_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_active_supply(spark: SparkSession, data_dir: str) -> DataFrame:
-    staged = cleaning.stage_listings_by_export(feeds.loaded_listings(spark, data_dir))
-    hist = H.build_history(staged)
-    return H.active_supply_by_export(hist, H.export_calendar(staged))
+    exports = cleaning.export_rows(feeds.loaded_listings(spark, data_dir))
+    return H.active_supply_by_export(history_versions(spark, data_dir), H.export_calendar(exports))
 
 
 def listing_price_history_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,9 +213,7 @@ def refresh_listing_dimension(spark: SparkSession, data_dir: str, root: str = No
 
 def model_flow_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model-flow history: NULL-safe check snapshot per export, hashed keys."""
-    staged = cleaning.stage_listings_by_export(feeds.loaded_listings(spark, data_dir))
-    versions = H.build_history(staged, rule=H.NULL_SAFE)
-    return H.with_hash_key(versions).select(*S.HISTORY_COLUMNS)
+    return H.with_hash_key(history_versions(spark, data_dir, rule=H.NULL_SAFE)).select(*S.HISTORY_COLUMNS)
 
 
 def open_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,6 +231,5 @@ def flow_parity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long listings of each type stay on the market, live ones counted fairly."""
-    store = run_store(spark, "time-on-market")
-    staged = store.replace(cleaning.stage_listings_by_export(feeds.loaded_listings(spark, data_dir)), "staged_exports")
-    return A.time_on_market(H.build_history(staged), staged.agg(F.max("snapshot_ts")).scalar())
+    exports = cleaning.export_rows(feeds.loaded_listings(spark, data_dir))
+    return A.time_on_market(history_versions(spark, data_dir), exports.agg(F.max("snapshot_ts")).scalar())

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from propflow.functions import ntz
+from propflow.operators import cleaning
 from propflow.operators import history as H
 from propflow.plans.listings import history_schema
 from rows import DAY, listing, staged
@@ -104,3 +105,13 @@ def test_active_supply_counts_live_versions(spark):
         n = sum(1 for r in hist.collect() if r["effective_from"] <= t and (r["effective_to"] is None or t < r["effective_to"]))
         expected[(t, "NORTH", "house")] = n
     assert got == expected
+
+
+def test_staging_and_history_share_one_shuffle_and_sort(spark, capsys):
+    # Loaded rows: the staged ones under their names before cleaning.
+    loaded = staged(spark, [listing("L1", 0), listing("L1", 1)]).withColumnsRenamed(
+        {"source_created_at": "created_at", "source_updated_at": "updated_at"})
+    calendar = H.export_calendar(cleaning.export_rows(loaded))
+    H.build_history(cleaning.stage_listings_by_export(loaded), calendar=calendar).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning(listing_id") == 1 and plan.count("Sort [listing_id") == 1
