@@ -164,14 +164,19 @@ def incremental_fact_merge(spark: SparkSession, data_dir: str, root: str = None,
 
 def append_with_required_check(spark: SparkSession, data_dir: str, root: str = None,
                                load_clock=None) -> DataFrame:
-    """Null counts of the required fact columns; append only when all are 0."""
+    """Null counts of the required fact columns; append only when all are 0.
+
+    Whether the append happened is kept as the store's state ``fact_leads_append``.
+    """
     store = run_store(spark, "guarded", root)
     rows = cleaning.clean_leads(feeds.type_leads(
         feeds.read_feed_table(spark, data_dir, "lead_contacts"),
         ingested_at=load_clock if load_clock is not None else F.localtimestamp()))
     counts = L.required_null_counts(rows).checkpoint(eager=True)
-    if counts.where(F.col("null_rows") > 0).limit(1).count() == 0:
+    missing = {r["column_name"]: r["null_rows"] for r in counts.where(F.col("null_rows") > 0).collect()}
+    if not missing:
         store.append(rows.select(*S.FACT_COLUMNS), "fact_leads", "append-0001")
+    store.put_state("fact_leads_append", {"appended": not missing, "null_rows": missing})
     return counts
 
 

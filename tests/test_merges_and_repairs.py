@@ -105,3 +105,17 @@ def test_agents_and_underperforming_listings(spark):
     # Rates of L1, L2 and L4: 2, 1 and 0 leads in 10.5, 10.5 and 9.5 days.
     assert rows(got, "listing_id", "live_days", "leads", F.round("performance", 6)) == [
         ("L1", 10.5, 2, 2.0), ("L2", 10.5, 1, 1.0), ("L3", 10.5, 0, None), ("L4", 9.5, 0, 0.0)]
+
+
+@pytest.mark.parametrize("source, appended", [("paid", True), (None, False)])
+def test_append_is_refused_if_a_required_column_has_nulls(spark, tmp_path, source, appended):
+    data, root = str(tmp_path / "data"), str(tmp_path / "store")
+    spark.createDataFrame(
+        [("C1", "L1", "paid", "2026-03-01 10:00:00", DAY[0], "leads_contacts_2026_03_01_120000.csv"),
+         ("C2", "L1", source, "2026-03-01 11:00:00", DAY[0], "leads_contacts_2026_03_01_120000.csv")],
+        "contact_id string, listing_id string, contact_source string, contact_timestamp string, ingested_at timestamp, file_name string",
+    ).write.parquet(f"{data}/lead_contacts.parquet")
+    counts = dict(map(tuple, lead_jobs.append_with_required_check(spark, data, root).collect()))
+    assert counts == {"contact_id": 0, "listing_id": 0, "contact_source": int(not appended), "contact_timestamp": 0}
+    store = TableStore(spark, root)
+    assert store.exists("fact_leads") == store.get_state("fact_leads_append")["appended"] == appended
