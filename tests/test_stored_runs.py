@@ -6,8 +6,8 @@ import os
 from pyspark.sql import functions as F
 
 from propflow.functions import ntz
-from propflow.operators import history as H
-from propflow.plans import daily_cycle, leads as lead_jobs
+from propflow.operators import cleaning, history as H
+from propflow.plans import daily_cycle, late_exports, leads as lead_jobs
 from propflow.sources.tables import TableStore
 from propflow.streaming import jobs
 
@@ -55,6 +55,27 @@ def test_stream_history_does_not_depend_on_triggers(spark, tmp_path):
     assert found[1] == found[0] and found[2] == found[0]
 
 
+def test_stream_keeps_a_repaired_late_export(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    name = "property_listings_2026_03_0{}_060000-p1.csv".format
+    store = TableStore(spark, str(tmp_path / "store"))
+    clock = []
+
+    def run(*files):
+        clock.extend(land(landing, files))
+        times = spark.createDataFrame(clock, "file_name string, ingested_at timestamp_ntz")
+        return jobs.stream_listing_history(spark, landing, store, str(tmp_path / "stream"), row_clock=times)
+
+    starts = lambda df: [r[0].day for r in df.orderBy("effective_from").select("effective_from").collect()]
+    late = (name(3), [listing("L1", 11)], 50)
+    assert starts(run((name(2), [listing("L1", 10)], 0), (name(4), [listing("L1", 12)], 48), late)) == [2, 4]
+    late_exports.repair_history(store, cleaning.stage_listings_by_export(store.read_chunks("property_listings_raw")))
+    assert starts(store.read("listing_history")) == [2, 3, 4]
+    # Two exports at once make the stream build the history again.
+    assert starts(run((name(5), [listing("L1", 13)], 72), (name(6), [listing("L1", 14)], 96))) == [2, 3, 4, 5, 6]
+
+
 def test_exports_arrive_with_their_last_file():
     assert jobs.exports_to_apply([(1, 10), (2, 12), (1, 13), (3, 14), (4, 14)]) == [(2, 12), (3, 14), (4, 14)]
 
