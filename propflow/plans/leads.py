@@ -13,7 +13,7 @@ from propflow.operators import analytics as A
 from propflow.functions import ntz, unreadable_time
 from propflow.operators import cleaning, history as H, leads as L, marts as M
 from propflow.plans import listings as PL
-from propflow.plans.workspace import run_store
+from propflow.plans.workspace import run_store, run_together
 from propflow.sources import feeds
 from propflow.sources.tables import TableStore
 
@@ -59,20 +59,30 @@ def run_lead_load(store, cleaned: DataFrame, current: DataFrame, run_token: str
     L.check_required(source)
     target = store.read("fact_leads")
     merged = source if target is None else L.upsert(target, source)
-    fact = store.replace(merged.select(*S.FACT_COLUMNS), "fact_leads")
     existing = store.read_chunks("fact_leads_quarantine", exclude=run_token)
-    new_q = L.quarantine_rows(cleaned, current, existing).persist()
-    store.append(new_q, "fact_leads_quarantine", run_token)
-    if run_ts is not None:
-        t = ntz(run_ts).alias("run_ts")
-        new = source if target is None else source.join(target.select("contact_id"), "contact_id", "left_anti")
-        store.append(new.select("contact_id", t), "admission_log", run_token)
-        store.append(new_q.where(F.col("contact_id").isNotNull()).select("contact_id", t).distinct(),
-                     "quarantine_log", run_token)
-    store.publish_view("fact_leads_contacts_active", _active_view)
+    orphans = L.quarantine_rows(cleaned, current, existing)
+
+    def quarantine():
+        store.append(orphans, "fact_leads_quarantine", run_token)
+        if run_ts is not None:
+            rows = store.read_chunk("fact_leads_quarantine", run_token)
+            store.append(rows.where("contact_id is not null").select("contact_id", ntz(run_ts).alias("run_ts")),
+                         "quarantine_log", run_token)
+
+    def admit():
+        # Logged before the fact holds the contacts; a run repeated after a stop keeps its log.
+        if run_ts is not None and not store.has_chunk("admission_log", run_token):
+            new = source if target is None else source.join(target.select("contact_id"), "contact_id", "left_anti")
+            store.append(new.select("contact_id", ntz(run_ts).alias("run_ts")), "admission_log", run_token)
+        store.replace(merged.select(*S.FACT_COLUMNS), "fact_leads")
+
+    run_together(store.spark, admit, quarantine)
+    store.publish_view("fact_leads_contacts_active", _active_view, ACTIVE_VIEW_TABLES)
     source.unpersist()
-    new_q.unpersist()
-    return fact
+    return store.read("fact_leads")
+
+
+ACTIVE_VIEW_TABLES = ["fact_leads", "current_listings"]
 
 
 def _active_view(store):
@@ -115,7 +125,7 @@ def active_leads(spark: SparkSession, data_dir: str, root: str = None) -> DataFr
     fact, current = fact_and_current(spark, data_dir)
     store.replace(fact, "fact_leads")
     store.replace(current, "current_listings")
-    return store.publish_view("fact_leads_contacts_active", _active_view)
+    return store.publish_view("fact_leads_contacts_active", _active_view, ACTIVE_VIEW_TABLES)
 
 
 def active_and_current(spark: SparkSession, data_dir: str):
@@ -208,9 +218,9 @@ def publish_marts(store, active: DataFrame, current: DataFrame) -> DataFrame:
     store.replace(M.kpi_leads_per_active_listing(active, current), "kpi_leads_per_active_listing")
     store.replace(M.mart_daily_leads_per_listing(active, current), "mart_daily_leads_per_listing")
     store.publish_view("leads_per_active_listing_summary",
-                       lambda st: M.report_summary(st.read("kpi_leads_per_active_listing")))
+                       lambda st: M.report_summary(st.read("kpi_leads_per_active_listing")), ["kpi_leads_per_active_listing"])
     store.publish_view("leads_per_active_listing_detailed",
-                       lambda st: M.report_detailed(st.read("mart_daily_leads_per_listing")))
+                       lambda st: M.report_detailed(st.read("mart_daily_leads_per_listing")), ["mart_daily_leads_per_listing"])
     return store.replace(M.report_snapshot(store.read("kpi_leads_per_active_listing")),
                          "leads_per_active_listing_snapshot")
 

@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from propflow.sources.tables import TableStore
@@ -37,3 +39,14 @@ def run_store(spark: SparkSession, name: str, root: str = None) -> TableStore:
     else:
         shared_dir(spark)
     return TableStore(spark, root)
+
+
+def run_together(spark: SparkSession, *steps) -> None:
+    """Run steps that do not need each other at the same time, so that one's last tasks leave no core idle.
+
+    All have ended when this returns; the first error is raised then.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    for step in running:
+        step.result()

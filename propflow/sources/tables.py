@@ -52,45 +52,45 @@ class TableStore:
             return []
         return [s.getPath().getName() for s in self._fs.listStatus(p) if s.isDirectory()]
 
-    def versions(self, name: str):
+    def _begun(self, name: str) -> list[int]:
+        found = [_VERSION.match(child) for child in self._children(self.path(name))]
+        return sorted(int(m.group(1)) for m in found if m)
+
+    def _committed(self, name: str, version: int) -> bool:
+        return self._exists(f"{self.path(name)}/v={version:06d}/_SUCCESS")
+
+    def versions(self, name: str) -> list[int]:
         """Committed version numbers of a replaced table, oldest first."""
-        out = []
-        for child in self._children(self.path(name)):
-            m = _VERSION.match(child)
-            if m and self._exists(f"{self.path(name)}/{child}/_SUCCESS"):
-                out.append(int(m.group(1)))
-        return sorted(out)
+        return [v for v in self._begun(name) if self._committed(name, v)]
+
+    def _newest(self, name: str) -> int | None:
+        return next((v for v in reversed(self._begun(name)) if self._committed(name, v)), None)
 
     def exists(self, name: str) -> bool:
-        return bool(self.versions(name)) or bool(self._chunks(name))
+        return self._newest(name) is not None or bool(self._chunks(name))
 
     # -- replaced tables -------------------------------------------------------
     def read(self, name: str, schema=None) -> DataFrame | None:
         """The newest committed version of a table, or its appended chunks."""
-        vs = self.versions(name)
-        reader = self.spark.read
+        version = self._newest(name)
+        if version is None:
+            return self.read_chunks(name, schema=schema)
+        return self._reader(name, schema).parquet(
+            *[f"{self.path(name)}/{f}" for f in self._merged_files(name, version) or [f"v={version:06d}"]])
+
+    def _reader(self, name: str, schema=None):
         schema = schema or self._schemas.get(name)
-        if schema is not None:
-            reader = reader.schema(schema)
-        if vs:
-            return reader.parquet(*[f"{self.path(name)}/{f}" for f in self._merged_files(name, vs[-1]) or [f"v={vs[-1]:06d}"]])
-        chunks = self._chunks(name)
-        if chunks:
-            return reader.parquet(*[f"{self.path(name)}/{c}" for c in chunks])
-        return None
+        return self.spark.read if schema is None else self.spark.read.schema(schema)
 
     def replace(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` as the next version of ``name`` and return it read back.
 
         ``df`` may read the current version: the new one goes to a new directory.
         """
-        vs = self._children(self.path(name))
-        nums = [int(m.group(1)) for m in (_VERSION.match(c) for c in vs) if m]
-        nxt = (max(nums) + 1) if nums else 1
-        target = f"{self.path(name)}/v={nxt:06d}"
+        target = f"{self.path(name)}/v={max(self._begun(name), default=0) + 1:06d}"
         df.write.mode("overwrite").parquet(target)
         self._schemas[name] = df.schema
-        self._republish()
+        self._republish(name)
         return self.spark.read.schema(df.schema).parquet(target)
 
     # -- merged tables ---------------------------------------------------------
@@ -112,7 +112,7 @@ class TableStore:
         rows taken, with ``action`` 'inserted' or 'updated'; a second run takes none.
         The driver holds one name for each file, as Spark does to read them.
         """
-        version = self.versions(name)[-1]
+        version = self._newest(name)
         files = self._merged_files(name, version) or self._data_files(name, f"v={version:06d}")
         target = self.read(name)
         columns = target.columns
@@ -135,7 +135,7 @@ class TableStore:
         rows.write.parquet(f"{self.path(name)}/{folder}")
         kept = [f for f in files if f not in touched]
         self.put_state(f"{name}-files", {"version": version, "files": kept + self._data_files(name, folder)})
-        self._republish()
+        self._republish(name)
         return report
 
     # -- appended tables -------------------------------------------------------
@@ -146,22 +146,29 @@ class TableStore:
                 out.append(child)
         return sorted(out)
 
+    def has_chunk(self, name: str, token: str) -> bool:
+        return self._exists(f"{self.path(name)}/chunk={token}/_SUCCESS")
+
     def read_chunks(self, name: str, exclude: str = None, schema=None) -> DataFrame | None:
         """Appended chunks of ``name``, leaving out chunk ``exclude`` (for replays)."""
         chunks = [c for c in self._chunks(name) if c != f"chunk={exclude}"]
         if not chunks:
             return None
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(*[f"{self.path(name)}/{c}" for c in chunks])
+        return self._reader(name, schema).parquet(*[f"{self.path(name)}/{c}" for c in chunks])
 
     def read_chunk(self, name: str, token: str) -> DataFrame:
         """One appended chunk of ``name`` (for example the rows of one micro-batch)."""
-        return self.spark.read.parquet(f"{self.path(name)}/chunk={token}")
+        return self._reader(name).parquet(f"{self.path(name)}/chunk={token}")
 
     def append(self, df: DataFrame, name: str, token: str) -> None:
-        """Append ``df`` to ``name`` as chunk ``token``; rewriting a token replaces it."""
+        """Append ``df`` to ``name`` as chunk ``token``; rewriting a token replaces it.
+
+        Chunks are then read with the columns of this one; those that an older
+        chunk lacks are NULL there.
+        """
         df.write.mode("overwrite").parquet(f"{self.path(name)}/chunk={token}")
-        self._republish()
+        self._schemas[name] = df.schema
+        self._republish(name)
 
     # -- small state values ------------------------------------------------------
     def put_state(self, name: str, row: dict) -> None:
@@ -200,24 +207,26 @@ class TableStore:
         return json.loads(bytes(data).decode("utf-8"))
 
     # -- views -----------------------------------------------------------------
-    def publish_view(self, name: str, build) -> DataFrame | None:
-        """Name ``build(store)`` as a temporary view, re-published after each write.
+    def publish_view(self, name: str, build, tables: list[str]) -> DataFrame | None:
+        """Name ``build(store)``, which reads ``tables``, as a temporary view.
 
         A DataFrame stays bound to the files it was read from, so the view is
-        rebuilt whenever a table of this store gets a new version.
+        rebuilt whenever this object writes one of the tables.
         """
-        self._views[name] = build
+        self._views[name] = build, tables
         return self._publish(name)
 
     def _publish(self, name: str):
-        df = self._views[name](self)
+        build, _ = self._views[name]
+        df = build(self)
         if df is not None:
             df.createOrReplaceTempView(name)
         return df
 
-    def _republish(self):
-        for name in list(self._views):
-            self._publish(name)
+    def _republish(self, table: str):
+        for name, (_, tables) in list(self._views.items()):
+            if table in tables:
+                self._publish(name)
 
     def save_view(self, name: str, query: str, tables: list[str]) -> None:
         """Store a view for every session that reads this root.

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from propflow.functions import ntz
@@ -85,13 +86,44 @@ def test_a_contact_admitted_before_its_quarantine_is_not_a_retry(spark, tmp_path
     leads = spark.createDataFrame(
         [(c, listing, "paid", DAY, DAY, "f", DAY) for c, listing in (("C1", "L1"), ("C2", "L2"))],
         "contact_id string, listing_id string, contact_source string, contact_timestamp timestamp_ntz, snapshot_ts timestamp_ntz, file_name string, ingested_at timestamp_ntz")
-    for run, live in enumerate((["L1"], ["L2"], ["L1", "L2"])):
+    # The second run is repeated, as after a stop before it was noted as done.
+    for run, live in ((0, ["L1"]), (1, ["L2"]), (1, ["L2"]), (2, ["L1", "L2"])):
         current = spark.createDataFrame([(x, "LAZIO", "house") for x in live], "listing_id string, region string, property_type string")
         lead_jobs.run_lead_load(store, leads, current, run_token=str(run), run_ts=DAY + dt.timedelta(days=run))
     got = daily_cycle.retried_contacts(store).collect()
     assert [tuple(r) for r in got] == [("C2", "L2", DAY, DAY + dt.timedelta(days=1))]
 
 
+def test_replay_resumes_at_the_export_it_stopped_at(spark, tmp_path, monkeypatch):
+    day = [DAY + dt.timedelta(days=n) for n in range(4)]
+    exports = [(name, "house", "Rom", "LAZIO", 10 + n, DAY, DAY, "A1", day[n], "f", day[n])
+               for n, names in enumerate((["L1"], ["L1", "L2"], ["L2"], ["L2", "L3"])) for name in names]
+    listings = spark.createDataFrame(
+        exports, "listing_id string, property_type string, city string, region string, price int, created_at timestamp_ntz, "
+        "updated_at timestamp_ntz, agent_id string, ingested_at timestamp_ntz, file_name string, snapshot_ts timestamp_ntz")
+    leads = spark.createDataFrame(
+        [(f"C{n}", f"L{n}", "paid", DAY, DAY, "f", DAY) for n in (1, 2, 3, 4)],
+        "contact_id string, listing_id string, contact_source string, contact_timestamp timestamp_ntz, ingested_at timestamp_ntz, file_name string, snapshot_ts timestamp_ntz")
+    store = TableStore(spark, str(tmp_path))
+    runs = []
+
+    def load(*args, run_ts, **more):
+        if len(runs) == 2:
+            runs.append("stop")
+            raise InterruptedError
+        runs.append(run_ts)
+        return lead_jobs.run_lead_load(*args, run_ts=run_ts, **more)
+
+    monkeypatch.setattr(daily_cycle, "run_lead_load", load)
+    with pytest.raises(InterruptedError):
+        daily_cycle.replay(store, listings, leads)
+    fact = daily_cycle.replay(TableStore(spark, str(tmp_path)), listings, leads)
+    assert runs == [day[0], day[1], "stop", day[2], day[3]]
+    # L1 is gone at the end, but its contact was admitted while it was live.
+    assert sorted(r[0] for r in fact.select("contact_id").collect()) == ["C1", "C2", "C3"]
+    assert sorted(map(tuple, daily_cycle.retried_contacts(store).collect())) == [("C2", "L2", day[0], day[1]), ("C3", "L3", day[0], day[3])]
+
+
 def test_state_keeps_the_newest_document(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "store"))
     assert store.get_state("s") is None
