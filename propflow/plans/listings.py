@@ -63,10 +63,10 @@ def stored_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_history(store, versions: DataFrame, name: str = "listing_history") -> DataFrame:
-    """Number versions, write them as a new table version and record the last batch time."""
+    """Number versions, write them as a new table version and record the last batch time that opened or closed one."""
     keyed = H.history_with_sequence_keys(versions)
     out = store.replace(keyed, name)
-    put_last_applied(store, name, out.agg(F.max("effective_from").alias("t")).first()["t"])
+    put_last_applied(store, name, out.agg(F.max(F.greatest("effective_from", "effective_to"))).first()[0])
     return out
 
 

@@ -1,8 +1 @@
--- clean_leads: reference result in DuckDB SQL over the landed tables.
-WITH clean_leads AS (
-  SELECT trim(contact_id, ' ') AS contact_id, trim(listing_id, ' ') AS listing_id,
-         lower(trim(contact_source, ' ')) AS contact_source, CASE WHEN regexp_full_match(contact_timestamp, '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?') THEN TRY_CAST(replace(contact_timestamp, 'T', ' ') AS TIMESTAMP) END AS contact_timestamp,
-         TRY_CAST(NULLIF(regexp_replace(regexp_extract(file_name, '\d{4}_\d{2}_\d{2}_\d{6}'), '^(\d{4})_(\d{2})_(\d{2})_(\d{2})(\d{2})(\d{2})$', '\1-\2-\3 \4:\5:\6'), '') AS TIMESTAMP) AS snapshot_ts, file_name, ingested_at
-  FROM lead_contacts WHERE NOT (contact_timestamp IS NOT NULL AND contact_timestamp <> '' AND CASE WHEN regexp_full_match(contact_timestamp, '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?') THEN TRY_CAST(replace(contact_timestamp, 'T', ' ') AS TIMESTAMP) END IS NULL)
-)
 SELECT contact_id, listing_id, contact_source, contact_timestamp, snapshot_ts, file_name, ingested_at FROM clean_leads

@@ -1,10 +1 @@
--- latest_snapshot: reference result in DuckDB SQL over the landed tables.
-WITH loaded_listings AS (
-  SELECT listing_id, property_type, city, region,
-         CASE WHEN regexp_full_match(price, '[+-]?(\d+\.?\d*|\.\d+)') THEN TRY_CAST(price AS DECIMAL(38,0)) END AS price,
-         CASE WHEN regexp_full_match(created_at, '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?') THEN TRY_CAST(replace(created_at, 'T', ' ') AS TIMESTAMP) END AS created_at, CASE WHEN regexp_full_match(updated_at, '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?') THEN TRY_CAST(replace(updated_at, 'T', ' ') AS TIMESTAMP) END AS updated_at,
-         agent_id, ingested_at, file_name, TRY_CAST(NULLIF(regexp_replace(regexp_extract(file_name, '\d{4}_\d{2}_\d{2}_\d{6}'), '^(\d{4})_(\d{2})_(\d{2})_(\d{2})(\d{2})(\d{2})$', '\1-\2-\3 \4:\5:\6'), '') AS TIMESTAMP) AS snapshot_ts
-  FROM listing_snapshots
-  WHERE NOT (created_at IS NOT NULL AND created_at <> '' AND CASE WHEN regexp_full_match(created_at, '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?') THEN TRY_CAST(replace(created_at, 'T', ' ') AS TIMESTAMP) END IS NULL) AND NOT (updated_at IS NOT NULL AND updated_at <> '' AND CASE WHEN regexp_full_match(updated_at, '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?') THEN TRY_CAST(replace(updated_at, 'T', ' ') AS TIMESTAMP) END IS NULL)
-)
 SELECT * FROM loaded_listings WHERE snapshot_ts = (SELECT max(snapshot_ts) FROM loaded_listings)
