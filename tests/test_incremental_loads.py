@@ -1,6 +1,7 @@
 """Loads on top of stored tables: the next export, the newest export alone, leads landed later."""
 
 import datetime as dt
+import hashlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,6 +65,22 @@ def test_later_leads_replace_stored_rows_even_if_older(spark, sf_small, tmp_path
     assert rows(lead_jobs.lead_fact_upsert(spark, sf_small, root)) == got
 
 
+def test_model_flow_stores_its_snapshot_views_and_checks(spark, sf_small, tmp_path):
+    root = str(tmp_path)
+    dim = quality_jobs.model_flow_build(spark, sf_small, root)
+    for r in dim.select("listing_sk", "listing_id", "effective_from").limit(20).collect():
+        text = f"{r.listing_id}-{r.effective_from:%Y-%m-%d %H:%M:%S.%f}"
+        assert r.listing_sk == hashlib.md5(text.encode()).hexdigest()
+    assert rows(spark.table("dim_property_listings_scd2")) == rows(dim)
+    live = dim.where("effective_to is null").select("listing_id")
+    assert rows(spark.table("open_listings").select("listing_id")) == rows(live) != []
+    store = TableStore(spark, root)
+    assert store.read("source_freshness").count() == 2
+    assert store.read("test_results").where("test = 'unique' and failures > 0").isEmpty()
+    again = quality_jobs.model_flow_build(spark, sf_small, root)
+    assert rows(again) == rows(dim)
+
+
 def test_repeated_values_are_compared_as_exact_text(spark, sf_small):
     df = spark.createDataFrame([(v,) for v in ("a", "a", "A", "a ", None, None)], "id string")
     assert rows(Q.check_unique(df, "id", "t.id")) == [("t.id", "a", 2)]
