@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from propflow.llm import exchange
 from propflow.llm.components import connected_components, stored
+from propflow.llm.document_keys import keys_of as document_keys
 from propflow.llm.words import (NOT_SPACE, find_words, hash_runs, hash_words, join_hashes, lower_ascii, spread,
                                 text_buffer, windows)
 
@@ -37,7 +38,7 @@ from propflow.llm.words import (NOT_SPACE, find_words, hash_runs, hash_words, jo
 BLOCK_SHINGLES = 2_000_000
 #: So many entries of an inverted list are scanned in the time that one key takes to be shuffled.
 SCANS_FOR_ONE_KEY = 1000
-SETS = "doc_id long, n_shingles long, node long, shared binary, counts binary"
+SETS = "doc_id long, document binary, n_shingles long, node long, shared binary, counts binary"
 
 
 def shingle_sets(group: pa.Table, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -93,7 +94,7 @@ def _document_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
             nodes[i] = int.from_bytes(hashlib.blake2b(keys.tobytes(), digest_size=8).digest(), "little", signed=True)
             order = np.lexsort((keys, c))[size[i] - shared[i]:]
             sets[i], numbers[i] = keys[order].tobytes(), c[order].tobytes()
-        return pa.table({"doc_id": group["doc_id"], "n_shingles": size.astype(np.int64), "node": pa.array(nodes, pa.int64()),
+        return pa.table({"doc_id": group["doc_id"], "document": document_keys(group), "n_shingles": size.astype(np.int64), "node": pa.array(nodes, pa.int64()),
                          "shared": pa.array(sets, pa.binary()), "counts": pa.array(numbers, pa.binary())})
 
     dealt, buckets = exchange.deal_documents(docs)
@@ -202,19 +203,11 @@ def _compare(meeting: pa.Table, percent: int) -> pa.Table:
     return pa.table({"node": node[some], "root": node[[top(x) for x in some]].astype(np.int64), "links": linked[some]})
 
 
-def link_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame:
-    """(doc_id, n_shingles, component_id, n_links): one row for each document.
-
-    Words are lower-cased (A-Z) and stand between white space; a document's set
-    holds its distinct runs of ``n`` words, or the whole sequence if it has
-    fewer. ``component_id`` is the smallest id reachable by links, the
-    document's own included, and ``n_links`` the number of documents it links
-    with directly.
+def group_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame:
+    """``link_near_duplicates`` with each row's ``document_key`` as ``document`` and a number of its group as ``root``.
 
-    Only ``doc_id`` (an integer) and ``text`` are read. A null text or one
-    without words has an empty set and no links. Repeated rows link with each
-    other like any two equal texts; a null id is null in the result unless the
-    document links with one that has an id.
+    Unlike ``component_id``, ``root`` is right for null and repeated ids too. It
+    is null for documents without words and for some that have no links.
     """
     sets = stored(_document_sets(docs, n, percent), "shingle-sets")
     classes = stored(sets.where("node is not null").groupBy("node").agg(
@@ -245,11 +238,27 @@ def link_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75) -> Data
                .withColumn("root", F.coalesce("root", "node")))
     least = classes.groupBy("root").agg(F.min("least_id").alias("component_id"))
     groups = classes.join(least, "root").select(
-        "node", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    return (sets.select("doc_id", "n_shingles", "node").join(groups, "node", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
+        "node", "root", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    return (sets.select("doc_id", "document", "n_shingles", "node").join(groups, "node", "left")
+            .select("doc_id", "document", "root", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
                     F.coalesce("n_links", F.lit(0)).alias("n_links")))
 
+def link_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame:
+    """(doc_id, n_shingles, component_id, n_links): one row for each document.
+
+    Words are lower-cased (A-Z) and stand between white space; a document's set
+    holds its distinct runs of ``n`` words, or the whole sequence if it has
+    fewer. ``component_id`` is the smallest id reachable by links, the
+    document's own included, and ``n_links`` the number of documents it links
+    with directly.
+
+    Only ``doc_id`` (an integer) and ``text`` are read. A null text or one
+    without words has an empty set and no links. Repeated rows link with each
+    other like any two equal texts; a null id is null in the result unless the
+    document links with one that has an id.
+    """
+    return group_near_duplicates(docs, n, percent).select("doc_id", "n_shingles", "component_id", "n_links")
+
 
 def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame:
     """The rows of ``docs``, with all their columns, less all but one document of each linked group.

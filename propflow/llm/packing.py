@@ -16,9 +16,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from propflow.llm.document_keys import document_key
 from propflow.llm.words import NOT_SPACE, find_words, slices, text_buffer
 
 SHARD_BYTES = 8 << 20
@@ -62,15 +63,15 @@ def best_fit(lengths: list[int], clusters: list, sources: list, capacity: int, p
     return out
 
 
-def pack_documents(docs: DataFrame, capacity: int = 4096, per_source: int = 16, cluster: Column | None = None,
+def pack_documents(docs: DataFrame, capacity: int = 4096, per_source: int = 16, clusters: DataFrame | None = None,
                    with_text: bool = False) -> DataFrame:
     """PACKED, and ``text`` if asked for: which words of which document stand where in which sequence.
 
     ``capacity`` counts words between white space. A longer document is cut
     into pieces of ``capacity`` words and a rest; the texts of its pieces, in
-    order, make up the whole text. ``cluster`` names a document's duplicate
-    cluster (by default documents with the same text are one) and may not be
-    null for clusters to count.
+    order, make up the whole text. ``clusters`` (document, cluster) names the
+    duplicate cluster of documents by their ``document_key``, once for each;
+    without an entry, documents with the same text are one cluster.
 
     Each shard of the corpus is packed by itself, documents being dealt over
     shards by hash, so a large source or cluster is spread over all of them.
@@ -82,7 +83,7 @@ def pack_documents(docs: DataFrame, capacity: int = 4096, per_source: int = 16,
     shards = max(1, math.ceil(total / SHARD_BYTES))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
                        F.col("source").cast("string").alias("source"),
-                       (F.xxhash64("text") if cluster is None else F.xxhash64(cluster)).alias("cluster"))
+                       F.xxhash64("text").alias("cluster"), (document_key() if clusters is not None else F.lit(None).cast("binary")).alias("document"))
     keep = ["text"] if with_text else []
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,14 +94,14 @@ def pack_documents(docs: DataFrame, capacity: int = 4096, per_source: int = 16,
             pieces = np.maximum(1, -(-words // capacity))
             row = np.repeat(np.arange(len(words)), pieces)
             first = (np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * capacity
-            out = [part.column(c).take(pa.array(row)) for c in ("doc_id", "source", "cluster")]
+            out = [part.column(c).take(pa.array(row)) for c in ("doc_id", "source", "cluster", "document")]
             out += [pa.array(first), pa.array(np.minimum(capacity, words[row] - first).astype(np.int32))]
             if with_text:
                 begin = np.where(first > 0, np.r_[starts, 0][np.minimum(bounds[row] + first, len(starts))], offsets[row])
                 end = np.where(np.r_[row[1:] == row[:-1], False], np.r_[begin[1:], 0], offsets[row + 1])
                 raw = data.tobytes()
                 out.append(pa.array([raw[a:b].decode() for a, b in zip(begin, end)], pa.string()))
-            yield pa.RecordBatch.from_arrays(out, names=["doc_id", "source", "cluster", "first_word", "n_words", *keep])
+            yield pa.RecordBatch.from_arrays(out, names=["doc_id", "source", "cluster", "document", "first_word", "n_words", *keep])
 
     def place(shard: pa.Table) -> pa.Table:
         number = shard["shard"][0].as_py()
@@ -118,6 +119,10 @@ def pack_documents(docs: DataFrame, capacity: int = 4096, per_source: int = 16,
         return pa.table(columns | {c: shard[c] for c in ("doc_id", "first_word", "n_words", *keep)})
 
     text = ", text string" if with_text else ""
-    pieces = rows.mapInArrow(cut, "doc_id long, source string, cluster long, first_word long, n_words int" + text)
+    pieces = rows.mapInArrow(cut, "doc_id long, source string, cluster long, document binary, first_word long, n_words int" + text)
+    if clusters is not None:
+        known = clusters.select("document", F.col("cluster").alias("known"))
+        pieces = pieces.join(known, "document", "left").withColumn("cluster", F.coalesce("known", "cluster")).drop("known")
+    pieces = pieces.drop("document")
     dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "cluster", "first_word"), F.lit(shards)))
     return dealt.groupBy("shard").applyInArrow(place, PACKED + text)

@@ -62,8 +62,10 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document stands in training sequences of 4096 words."""
-    return packing.pack_documents(table(spark, data_dir, "documents"))
+    """Where each document stands in training sequences of 4096 words, near duplicates in different ones."""
+    docs = table(spark, data_dir, "documents")
+    groups = near_dedup.group_near_duplicates(docs).where("n_links > 0")
+    return packing.pack_documents(docs, clusters=groups.groupBy("document").agg(F.first("root").alias("cluster")))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
-from propflow.llm import chat_format, decontamination, language_id, packing, personal_data, quality
+from propflow.llm import chat_format, decontamination, language_id, packing, personal_data, quality, queries
 
 lower = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 words_of = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(lower))
@@ -61,6 +61,18 @@ def test_packing_is_whole_and_keeps_its_limits(docs, rows, no_docs):
     assert packing.pack_documents(no_docs).count() == 0
 
 
+def test_near_duplicates_are_packed_apart(spark, tmp_path):
+    # Made up for the test: copies with one changed word or other white space, one without an id.
+    text = [f"w{i}" for i in range(60)]
+    copies = [" ".join(text), "\n".join(text), " ".join(text[:-1] + ["other"]), "  ".join(text)]
+    others = [(10 + i, " ".join(f"x{i}-{j}" for j in range(60)), "s") for i in range(4)]
+    rows = [(i or None, t, f"s{i}") for i, t in enumerate(copies)] + others
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = queries.packed_sequences(spark, str(tmp_path)).collect()
+    assert len(got) == len(rows)
+    assert len({r.bin_id for r in got if r.doc_id is None or r.doc_id < 10}) == len(copies)
+
+
 def test_best_fit_skips_conflicts():
     # Piece 2 fits tightest beside piece 0, which is of its cluster, so it goes to piece 1.
     assert packing.best_fit([7, 6, 3], ["a", "b", "a"], ["s", "s", "s"], 10, 4) == [0, 1, 1]
