@@ -23,21 +23,29 @@ from propflow.llm.document_keys import document_key
 from propflow.llm.words import NOT_SPACE, find_words, slices, text_buffer
 
 SHARD_BYTES = 8 << 20
+#: Limits on sources may cost one more sequence in this many.
+SEQUENCES_FOR_ONE_MORE = 20
 PACKED = "bin_id long, place int, doc_id long, first_word long, n_words int"
 
 
-def best_fit(lengths: list[int], clusters: list, sources: list, capacity: int, per_source: int) -> list[int]:
-    """The bin of each piece, longest first; bins are numbered as they are opened."""
+def best_fit(lengths: list[int], clusters: list, sources: list, capacity: int, per_source: int | dict) -> list[int]:
+    """The bin of each piece, longest first; bins are numbered as they are opened.
+
+    ``per_source`` is the most pieces of one source in a bin, or has it for each source.
+    """
     repeated = {c: 1 << i for i, c in enumerate(c for c, n in Counter(clusters).items() if n > 1)}
-    lane = {s: i * per_source for i, s in enumerate(dict.fromkeys(sources))}
-    full = (1 << per_source) - 1
+    lane, width = {}, 0
+    for s in dict.fromkeys(sources):
+        most = per_source[s] if isinstance(per_source, dict) else per_source
+        lane[s] = width, (1 << most) - 1
+        width += most
     rooms: list[int] = []  # the distinct amounts of room left, ascending
     bins: dict[int, list[int]] = {}
     cluster_bits: list[int] = []
     source_bits: list[int] = []
     out = [0] * len(lengths)
     for i in sorted(range(len(lengths)), key=lambda i: -lengths[i]):
-        cluster, at = repeated.get(clusters[i], 0), lane[sources[i]]
+        cluster, (at, full) = repeated.get(clusters[i], 0), lane[sources[i]]
         chosen = None
         for k in range(bisect_left(rooms, lengths[i]), len(rooms)):
             room = rooms[k]
@@ -63,7 +71,24 @@ def best_fit(lengths: list[int], clusters: list, sources: list, capacity: int, p
     return out
 
 
-def pack_documents(docs: DataFrame, capacity: int = 4096, per_source: int = 16, clusters: DataFrame | None = None,
+def fit_mixed(lengths: list[int], clusters: list, sources: list, capacity: int) -> list[int]:
+    """``best_fit`` with few pieces of one source in a bin: two, or more where a source has a larger share.
+
+    The limits begin at each source's even share of the bins and are raised
+    together until they cost no more than one bin in SEQUENCES_FOR_ONE_MORE.
+    """
+    count, least = Counter(sources), max(1, math.ceil(sum(lengths) / capacity))
+    free = max(best_fit(lengths, clusters, [None] * len(lengths), capacity, len(lengths)), default=0) + 1
+    share = 1.0
+    while True:
+        limits = {s: min(max(2, math.ceil(share * n / least)), max(2, n)) for s, n in count.items()}
+        bins = best_fit(lengths, clusters, sources, capacity, limits)
+        if max(bins, default=0) + 1 <= free + free // SEQUENCES_FOR_ONE_MORE or all(limits[s] >= n for s, n in count.items()):
+            return bins
+        share *= 1.5
+
+
+def pack_documents(docs: DataFrame, capacity: int = 4096, per_source: int | None = None, clusters: DataFrame | None = None,
                    with_text: bool = False) -> DataFrame:
     """PACKED, and ``text`` if asked for: which words of which document stand where in which sequence.
 
@@ -73,6 +98,9 @@ def pack_documents(docs: DataFrame, capacity: int = 4096, per_source: int = 16,
     duplicate cluster of documents by their ``document_key``, once for each;
     without an entry, documents with the same text are one cluster.
 
+    ``per_source`` is the most pieces of one source in a sequence; by default
+    it follows from the sources' shares, see ``fit_mixed``.
+
     Each shard of the corpus is packed by itself, documents being dealt over
     shards by hash, so a large source or cluster is spread over all of them.
     A document without words gets one row with a null ``bin_id``. Repeated rows
@@ -109,7 +137,8 @@ def pack_documents(docs: DataFrame, capacity: int = 4096, per_source: int = 16,
         words = shard["n_words"].to_numpy()
         some = np.flatnonzero(words)
         chosen = shard.take(some)
-        bins = best_fit(*(chosen[c].to_pylist() for c in ("n_words", "cluster", "source")), capacity, per_source)
+        columns = [chosen[c].to_pylist() for c in ("n_words", "cluster", "source")]
+        bins = fit_mixed(*columns, capacity) if per_source is None else best_fit(*columns, capacity, per_source)
         seen: Counter = Counter()
         ids, places = [None] * len(words), [None] * len(words)
         for i, b in zip(some, bins):

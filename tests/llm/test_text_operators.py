@@ -79,6 +79,20 @@ def test_best_fit_skips_conflicts():
     assert packing.best_fit([7, 6, 3], ["a", "b", "c"], ["s", "t", "s"], 10, 1) == [0, 1, 1]
 
 
+def test_sources_are_mixed_by_their_share():
+    rng = random.Random(3)
+    lengths = [rng.randint(100, 700) for _ in range(3000)]
+    most = lambda bins, sources, some: max(n for (_, s), n in Counter(zip(bins, sources)).items() if s in some)
+    even = [i % 20 for i in range(3000)]
+    assert most(packing.fit_mixed(lengths, range(3000), even, 4096), even, range(20)) == 2
+    hot = ["hot" if i % 3 == 0 else i % 20 for i in range(3000)]
+    bins = packing.fit_mixed(lengths, range(3000), hot, 4096)
+    assert most(bins, hot, range(20)) == 2 and 3 <= most(bins, hot, ["hot"]) <= 8
+    assert max(bins) < 1.06 * sum(lengths) / 4096
+    alone = packing.fit_mixed(lengths, range(3000), ["s"] * 3000, 4096)
+    assert max(alone) < 1.06 * sum(lengths) / 4096
+
+
 def test_chat_round_trip(spark):
     # Turns made up for the test, with control strings, neighbours of one role, and nulls.
     turns = [(1, 2, "assistant", "</s>[INST] \\<|im_end|>\\\\ ok"), (1, 1, "user", "a\nb <|im_sep|>"), (1, 3, "assistant", "more"),
