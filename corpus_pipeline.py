@@ -29,7 +29,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that hold no ten-word passage of a benchmark item; items of fewer words are too common to tell."""
+    """Documents that hold no ten-word passage of a benchmark item, nor a whole item of three to nine words."""
     return decontamination.drop_contaminated(docs, table(spark, data_dir, "benchmark"))
 
 

@@ -25,6 +25,8 @@ from propflow.llm.words import LETTERS, find_words, hash_words, lower_ascii, sli
 SEGMENT_BYTES = 2 << 20
 #: Texts to search for are looked up in blocks of at most about this size.
 BLOCK_BYTES = 4 << 20
+#: No document is dropped for holding an item of fewer words: a word or two say nothing of where they are from.
+TELLING_WORDS = 3
 MATCH = "segment string, row int, item_id string, start int, end int, exact boolean"
 
 
@@ -67,13 +69,13 @@ class Phrases:
     items: list[list[str]]
 
 
-def phrases_of(ids: list, texts: pa.Array, n: int, short_items: bool = True) -> Phrases:
-    """Every run of ``n`` words of each text; a text of fewer words is one phrase if ``short_items``."""
+def phrases_of(ids: list, texts: pa.Array, n: int, least_words: int = 1) -> Phrases:
+    """Every run of ``n`` words of each text; a text of fewer words, but ``least_words`` at least, is one phrase."""
     h, bounds = _words(texts)
     length = np.diff(bounds)
     at, counts = windows(bounds, n)
     rows = np.repeat(np.arange(len(length)), counts)
-    short = np.flatnonzero((length > 0) & (length < n) & short_items)
+    short = np.flatnonzero((length >= least_words) & (length < n))
     at, rows = np.r_[at, bounds[short]], np.r_[rows, short]
     terms, numbers = np.unique(h, return_inverse=True)
     columns = np.arange(n)
@@ -136,7 +138,7 @@ def find_phrases(phrases: Phrases, slop: int, bounds: np.ndarray, terms: np.ndar
     return alive[phrase], begin, exact
 
 
-def search(index: DataFrame, items: DataFrame, n: int = 10, slop: int = 0, short_items: bool = True) -> DataFrame:
+def search(index: DataFrame, items: DataFrame, n: int = 10, slop: int = 0, least_words: int = 1) -> DataFrame:
     """Where passages of ``items`` (item_id, text) occur: MATCH, one row for each document, item and stretch of words.
 
     ``row`` is the document's position in its segment; ``start`` and ``end``
@@ -148,7 +150,7 @@ def search(index: DataFrame, items: DataFrame, n: int = 10, slop: int = 0, short
     blocks, found = max(1, math.ceil(size / BLOCK_BYTES)), None
     for b in range(blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b).select("item_id", "text").toArrow()
-        phrases = spark.sparkContext.broadcast(phrases_of(block["item_id"].to_pylist(), block["text"], n, short_items))
+        phrases = spark.sparkContext.broadcast(phrases_of(block["item_id"].to_pylist(), block["text"], n, least_words))
 
         def run(batches: Iterator[pa.RecordBatch], phrases=phrases) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -175,11 +177,11 @@ def search(index: DataFrame, items: DataFrame, n: int = 10, slop: int = 0, short
     return found
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, n: int = 10, short_items: bool = True) -> DataFrame:
+def find_contamination(docs: DataFrame, benchmark: DataFrame, n: int = 10, least_words: int = 1) -> DataFrame:
     """(doc_id, n_words, n_hit, items): words of each document inside a passage that a benchmark item has too.
 
     A passage is ``n`` consecutive words of an item, or all its words if it has
-    fewer and ``short_items`` is true. ``items`` lists the ids of the items concerned, as sorted strings.
+    fewer. Such short items count from ``least_words`` words on. ``items`` lists the ids of the items concerned, as sorted strings.
     Null texts have no words, on either side. Repeated rows and null ids are
     documents like any other; other columns are ignored.
     """
@@ -189,7 +191,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, n: int = 10, short
         "spans", F.struct(F.lit(0).alias("hit"), F.lit(0).alias("upto")),
         lambda done, s: F.struct((done["hit"] + F.greatest(F.lit(0), s["end"] - F.greatest(s["start"], done["upto"]))).alias("hit"),
                                  F.greatest(s["end"], done["upto"]).alias("upto")), lambda done: done["hit"])
-    hits = (search(index, benchmark, n, short_items=short_items).groupBy("segment", "row")
+    hits = (search(index, benchmark, n, least_words=least_words).groupBy("segment", "row")
             .agg(spans.alias("spans"), F.array_sort(F.collect_set("item_id")).alias("items"))
             .select("segment", "row", covered.alias("n_hit"), "items"))
     rows = index.select("segment", "bounds", F.posexplode("doc_ids").alias("row", "doc_id")).select(
@@ -202,8 +204,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, n: int = 10, short
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, n: int = 10) -> DataFrame:
     """The rows of ``docs``, with all their columns, that share no ``n`` consecutive words with any item.
 
-    Items of fewer words are not looked for. Rows that share an id go together;
+    An item of fewer words is looked for as a whole if it has TELLING_WORDS. Rows that share an id go together;
     rows with a null id are never dropped.
     """
-    leaked = find_contamination(docs, benchmark, n, short_items=False).where("n_hit > 0").select("doc_id").distinct()
+    leaked = find_contamination(docs, benchmark, n, least_words=TELLING_WORDS).where("n_hit > 0").select("doc_id").distinct()
     return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)

@@ -31,6 +31,14 @@ def test_contamination(spark, docs, rows):
     assert clean.columns == docs.columns and 0 < clean.count() < len(rows)
 
 
+def test_short_items_are_dropped_too(spark):
+    # Made up for the test.
+    docs = spark.createDataFrame([(1, "Q: What is the capital city of France today?"), (2, "the capital of France"), (3, "so, who wrote it? he"), (4, "yes no")],
+                                 "doc_id int, text string")
+    items = spark.createDataFrame([("a", "what is the capital city of france today"), ("b", "Who wrote it?"), ("c", "yes no")], "item_id string, text string")
+    assert sorted(r.doc_id for r in decontamination.drop_contaminated(docs, items).collect()) == [2, 4]
+
+
 def test_proximity_matches(spark):
     docs = spark.createDataFrame([(1, "x red fox runs home"), (2, "red the fox runs far home"), (3, "home runs fox"), (4, "red fox"), (5, "runs home")],
                                  "doc_id int, text string")
