@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propflow.llm.components import stored
+from propflow.llm.document_keys import document_key
 from propflow.llm.words import LETTERS, find_words, hash_words, lower_ascii, slices, spread, text_buffer, windows
 
 SEGMENT_BYTES = 2 << 20
@@ -204,8 +205,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, n: int = 10, least
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, n: int = 10) -> DataFrame:
     """The rows of ``docs``, with all their columns, that share no ``n`` consecutive words with any item.
 
-    An item of fewer words is looked for as a whole if it has TELLING_WORDS. Rows that share an id go together;
-    rows with a null id are never dropped.
+    An item of fewer words is looked for as a whole if it has TELLING_WORDS. Each row is
+    judged by its own text, whether its id is null or used by others.
     """
-    leaked = find_contamination(docs, benchmark, n, least_words=TELLING_WORDS).where("n_hit > 0").select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
+    keyed = docs.select(document_key().alias("doc_id"), "text")
+    leaked = find_contamination(keyed, benchmark, n, least_words=TELLING_WORDS).where("n_hit > 0").select(F.col("doc_id").alias("document")).distinct()
+    packed = docs.select(F.struct("*").alias("doc"), document_key().alias("document"))
+    return packed.join(leaked, "document", "left_anti").select("doc.*")

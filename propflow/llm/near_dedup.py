@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from propflow.llm import exchange
 from propflow.llm.components import connected_components, stored
+from propflow.llm.document_keys import document_key
 from propflow.llm.document_keys import keys_of as document_keys
 from propflow.llm.words import (NOT_SPACE, find_words, hash_runs, hash_words, join_hashes, lower_ascii, spread,
                                 text_buffer, windows)
@@ -263,9 +264,11 @@ def link_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75) -> Data
 def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame:
     """The rows of ``docs``, with all their columns, less all but one document of each linked group.
 
-    The smallest id of a group stays, and so do rows with a null id. Rows that
-    share an id go only if each of them belongs to a group with a smaller id.
+    The smallest id of a group stays; a null id comes last. Rows that agree in
+    id and text are one document repeated, and the first of them stands for all.
     """
-    gone = (link_near_duplicates(docs, n, percent).groupBy("doc_id").agg(F.max("component_id").alias("kept"))
-            .where("kept < doc_id").select("doc_id"))
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    best = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "document")).alias("best")
+    alone = F.when(F.isnull("root"), F.col("document")).alias("alone")
+    kept = group_near_duplicates(docs, n, percent).groupBy("root", alone).agg(best).select("best.document")
+    packed = docs.select(F.struct("*").alias("doc"), document_key().alias("document"))
+    return packed.join(kept, "document").groupBy("document").agg(F.first("doc").alias("doc")).select("doc.*")

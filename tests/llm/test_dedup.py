@@ -65,6 +65,14 @@ def test_near_duplicates(spark, docs, rows):
     assert kept.columns == docs.columns and 0 < kept.count() < len(rows)
 
 
+def test_near_copies_with_missing_or_repeated_ids_go(spark):
+    text = lambda k, last="": " ".join([f"{k}{i}" for i in range(40)] + [last])
+    rows = [(7, text("a")), (7, text("a", "x")), (7, text("b")), (None, text("a", "y")), (None, text("c")), (None, text("c", "x")),
+            (3, text("d")), (3, text("d"))]
+    kept = near_dedup.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text[0]) for r in kept) == [(0, "c"), (3, "d"), (7, "a"), (7, "b")]
+
+
 def test_large_meetings_are_compared_in_blocks(spark, docs, rows, monkeypatch):
     frame = spark.createDataFrame(unique_ids(rows), docs.schema)
     whole = sorted(near_dedup.link_near_duplicates(frame).collect())

@@ -39,6 +39,15 @@ def test_short_items_are_dropped_too(spark):
     assert sorted(r.doc_id for r in decontamination.drop_contaminated(docs, items).collect()) == [2, 4]
 
 
+def test_missing_and_repeated_ids_are_judged_by_text(spark):
+    # Made up for the test: "w0 w1 ..." stands for a leaked passage.
+    leak, clean = " ".join(f"w{i}" for i in range(12)), [" ".join(f"c{k}-{i}" for i in range(12)) for k in range(3)]
+    rows = [(None, leak), (1, leak + " x"), (1, clean[0]), (None, clean[1]), (2, clean[2])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(1, leak)], "item_id int, text string")
+    assert {r.text for r in decontamination.drop_contaminated(docs, items).collect()} == set(clean)
+
+
 def test_proximity_matches(spark):
     docs = spark.createDataFrame([(1, "x red fox runs home"), (2, "red the fox runs far home"), (3, "home runs fox"), (4, "red fox"), (5, "runs home")],
                                  "doc_id int, text string")
