@@ -31,6 +31,12 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+#: Characters of an account number by country; others may have any length.
+IBAN_LENGTHS = {code: size for size, codes in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR",
+    27: "DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}.items() for code in codes.split()}
 NATIONAL_PHONE = re.compile(r"(?<![0-9+.-])\(?0[0-9]{2,4}\)?[ /-][0-9](?:[ -]?[0-9]){4,8}(?![0-9])")
 SPANS = "array<struct<kind:string,start:int,end:int,score:double>>"
 
@@ -58,6 +64,20 @@ def mod_97(iban: str) -> bool:
     return int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97 == 1
 
 
+def ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Accounts with a right checksum, without capitals or digits that follow after a space."""
+    match = IBAN.search(text)
+    while match:
+        start, stop = match.span()
+        ends = [stop, *(i for i in range(stop - 1, start, -1) if text[i] == " ")]
+        tries = [(end, text[start:end].replace(" ", "")) for end in ends]
+        tries.sort(key=lambda t: len(t[1]) != IBAN_LENGTHS.get(t[1][:2]))  # the country's own length first
+        end = next((end for end, iban in tries if len(iban) >= 15 and mod_97(iban)), None)
+        if end:
+            yield start, end
+        match = IBAN.search(text, end or start + 1)
+
+
 def _digits(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
@@ -70,7 +90,7 @@ def find_spans(text: str) -> list[tuple[str, int, int, float]]:
     found += [("card", *m.span()) for m in CARD.finditer(text) if 16 <= len(d := _digits(m[0])) <= 19 and luhn(d)]
     if "+" in text:
         found += [("phone", *m.span()) for m in PHONE.finditer(text) if 8 <= len(_digits(m[0])) <= 15]
-    found += [("iban", *m.span()) for m in IBAN.finditer(text) if mod_97(m[0].replace(" ", ""))]
+    found += [("iban", *span) for span in ibans(text)]
     found += [("national_phone", *m.span()) for m in NATIONAL_PHONE.finditer(text)]
     out = []
     for kind, start, end in found:

@@ -132,6 +132,8 @@ def test_personal_data(docs, rows):
     assert spans("é +49 (30) 123-456 ") == [("phone", 2, 18)]
     assert spans("GB82 WEST 1234 5698 7654 32") == [("iban", 0, 27)]
     assert spans("GB82 WEST 1234 5698 7654 33") == []
+    assert spans("DE89 3704 0044 0532 0130 00 BIC: X") == [("iban", 0, 27)]
+    assert spans("NO12 DE89 3704 0044 0532 0130 00 GB82 WEST 1234 5698 7654 32 A1") == [("iban", 5, 32), ("iban", 33, 60)]
     assert spans("call 030 1234567") == [("national_phone", 5, 16)] and spans("code 030 1234567") == []
     assert spans("9" * 200_000 + "a" * 200_000 + "@") == []
     assert personal_data.find_personal_data(docs).count() == len(rows)
