@@ -1,7 +1,7 @@
 """Each operator applied to the whole tables of a data folder.
 
 Every job takes the session and a folder that holds ``documents``, ``benchmark``,
-``labels`` and ``conversations`` as ``<name>.parquet``.
+``labels``, ``embeddings`` and ``conversations`` as ``<name>.parquet``.
 """
 
 from __future__ import annotations
@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propflow.llm import (decontamination, exact_dedup, language_id, line_dedup, near_dedup, packing, personal_data, quality,
-                          substring_dedup)
+                          ranked_search, simhash, substring_dedup, vector_codes)
+from propflow.llm.components import stored
 
 #: Documents whose label is good at least this likely are kept.
 GOOD_FROM = 0.3
@@ -81,3 +82,24 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in each document: counts, spans, and a digest of the spans of the base kinds."""
     return personal_data.personal_data_digests(personal_data.find_personal_data(table(spark, data_dir, "documents")))
+
+
+def similar_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by SimHash fingerprints that differ in at most 4 bits."""
+    return simhash.link_similar_fingerprints(table(spark, data_dir, "documents"))
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding in 16 bytes, with what the compression costs it and all embeddings of its label."""
+    vectors = table(spark, data_dir, "embeddings").withColumnRenamed("embedding", "vector")
+    coded, books = vector_codes.compress_vectors(vectors)
+    coded = stored(coded.select("vec_id", "label", "code", "error"), "embedding-codes")
+    labels = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digits = F.transform("code", lambda entry: F.lower(F.lpad(F.hex(entry), 2, "0")))
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.array_join(digits, "").alias("code"), "error", "label_error", F.lit(vector_codes.codebook_digest(books)).alias("codebooks_sha256"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by its words."""
+    return ranked_search.rank_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
