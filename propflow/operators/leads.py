@@ -80,7 +80,7 @@ def check_required(df: DataFrame, required=S.FACT_REQUIRED) -> None:
     counts = required_null_counts(df, required).where(F.col("null_rows") > 0).collect()
     if counts:
         detail = ", ".join(f"{r['column_name']}={r['null_rows']}" for r in counts)
-        raise ValueError(f"NULL in required columns ({detail}); nothing was written")
+        raise ValueError(f"NULL in required columns ({detail}); the fact was not changed")
 
 
 def redelivered_contacts(cleaned: DataFrame) -> DataFrame:

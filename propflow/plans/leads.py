@@ -15,6 +15,7 @@ from propflow.operators import cleaning, history as H, leads as L, marts as M
 from propflow.plans import listings as PL
 from propflow.plans.workspace import run_store, run_together
 from propflow.sources import feeds
+from propflow.sources.partitions import PartitionedTable
 from propflow.sources.tables import TableStore
 
 AS_OF = dt.datetime(2026, 5, 1, 0, 0, 0)
@@ -47,7 +48,7 @@ def lead_fact(cleaned: DataFrame, current: DataFrame) -> DataFrame:
 
 def run_lead_load(store, cleaned: DataFrame, current: DataFrame, run_token: str = "000001",
                   run_ts=None) -> DataFrame:
-    """Route leads: upsert the fact, append unseen quarantine rows, publish the view.
+    """Route leads: upsert the fact, append unseen quarantine rows.
 
     The merge source is checked for NULL required columns before anything is
     written. A rerun over the same leads (same ``run_token``) changes nothing.
@@ -77,25 +78,22 @@ def run_lead_load(store, cleaned: DataFrame, current: DataFrame, run_token: str
         store.replace(merged.select(*S.FACT_COLUMNS), "fact_leads")
 
     run_together(store.spark, admit, quarantine)
-    store.publish_view("fact_leads_contacts_active", _active_view, ACTIVE_VIEW_TABLES)
     source.unpersist()
     return store.read("fact_leads")
 
 
-ACTIVE_VIEW_TABLES = ["fact_leads", "current_listings"]
-
-
-def _active_view(store):
-    fact, cur = store.read("fact_leads"), store.read("current_listings")
-    if fact is None or cur is None:
-        return None
-    return L.active_leads(fact, cur)
+def publish_active_leads(store) -> DataFrame:
+    """Publish the fact rows whose listing is current, now and after every later load."""
+    return store.publish_view(
+        "active_leads", "SELECT f.* FROM {fact_leads} f LEFT SEMI JOIN {current_listings} c ON f.listing_id = c.listing_id")
 
 
 def load_lead_facts(spark: SparkSession, data_dir: str, root: str = None) -> DataFrame:
     """Route every raw lead against the current listings; returns the fact."""
     store = run_store(spark, "leads", root)
-    return run_lead_load(store, cleaned_leads(spark, data_dir), PL.current_listing_frame(spark, data_dir))
+    fact = run_lead_load(store, cleaned_leads(spark, data_dir), PL.current_listing_frame(spark, data_dir))
+    publish_active_leads(store)
+    return fact
 
 
 def quarantine_leads(spark: SparkSession, data_dir: str, root: str = None) -> DataFrame:
@@ -107,13 +105,13 @@ def quarantine_leads(spark: SparkSession, data_dir: str, root: str = None) -> Da
     return store.read("fact_leads_quarantine")
 
 
-def fact_and_current(spark: SparkSession, data_dir: str, history: DataFrame = None):
+def fact_and_current(spark: SparkSession, data_dir: str, history: DataFrame = None, store: TableStore = None):
     """The lead fact and current listings of all landed data, as stored tables.
 
     Marts and reports read both several times; stored, the raw feeds are
     typed and the history is built once. ``history`` saves building it again.
     """
-    store = run_store(spark, "lead-inputs")
+    store = store or run_store(spark, "lead-inputs")
     current = PL.current_listing_frame(spark, data_dir) if history is None else H.current_listings(history)
     current = store.replace(current, "current_listings")
     return store.replace(lead_fact(cleaned_leads(spark, data_dir), current), "fact_leads"), current
@@ -122,10 +120,8 @@ def fact_and_current(spark: SparkSession, data_dir: str, history: DataFrame = No
 def active_leads(spark: SparkSession, data_dir: str, root: str = None) -> DataFrame:
     """The active-lead view, published over the stored fact and current listings."""
     store = run_store(spark, "active", root)
-    fact, current = fact_and_current(spark, data_dir)
-    store.replace(fact, "fact_leads")
-    store.replace(current, "current_listings")
-    return store.publish_view("fact_leads_contacts_active", _active_view, ACTIVE_VIEW_TABLES)
+    fact_and_current(spark, data_dir, store=store)
+    return publish_active_leads(store)
 
 
 def active_and_current(spark: SparkSession, data_dir: str):
@@ -153,23 +149,28 @@ def lead_fact_upsert(spark: SparkSession, data_dir: str, root: str = None, cutof
 
 
 def incremental_fact_merge(spark: SparkSession, data_dir: str, root: str = None, cutoff=UPSERT_FROM) -> DataFrame:
-    """Merge leads landed from ``cutoff`` into the stored fact, rewriting only files with replaced rows.
+    """Merge leads landed from ``cutoff`` into the stored fact, rewriting only days of delivery with replaced rows.
 
-    Returns the contacts whose fact row changed. The fact is laid out by batch
-    time, since most repeated deliveries replace recent rows. A second run
-    over the same ``root`` finds nothing to change.
+    Returns the contacts whose fact row changed. A second run over the same
+    ``root`` finds nothing to change.
     """
     store = run_store(spark, "merge", root)
+    fact = PartitionedTable(store, "fact_leads", F.to_date("snapshot_ts"))
+    current = PL.current_listing_frame(spark, data_dir).select("listing_id").persist()
     cleaned = cleaned_leads(spark, data_dir)
-    current = store.replace(PL.current_listing_frame(spark, data_dir), "current_listings")
-    if store.read("fact_leads") is None:
-        first = lead_fact(cleaned.where(F.col("ingested_at") < ntz(cutoff)), current)
+    if not fact.exists():
+        first = lead_fact(cleaned.where(F.col("ingested_at") < ntz(cutoff)), current).persist()
         L.check_required(first)
-        store.replace(first.repartitionByRange("snapshot_ts", "contact_id"), "fact_leads")
-    source = store.replace(lead_fact(cleaned.where(F.col("ingested_at") >= ntz(cutoff)), current), "new_leads")
+        fact.replace_parts(first)
+        first.unpersist()
+    source = lead_fact(cleaned.where(F.col("ingested_at") >= ntz(cutoff)), current).persist()
     L.check_required(source)
-    return store.merge(source, "fact_leads", "contact_id", L.delivery_order()).select(
-        "contact_id", "action", "listing_id", "contact_source", "contact_timestamp", "snapshot_ts", "ingested_at")
+    changes = store.replace(fact.changes(source, "contact_id", L.delivery_order()), "fact_changes")
+    fact.apply(changes, "contact_id")
+    source.unpersist()
+    current.unpersist()
+    return changes.select("contact_id", F.when(F.col("replaced").isNull(), "inserted").otherwise("updated").alias("action"),
+                          "listing_id", "contact_source", "contact_timestamp", "snapshot_ts", "ingested_at")
 
 
 def append_with_required_check(spark: SparkSession, data_dir: str, root: str = None,
@@ -212,15 +213,19 @@ def mart_daily_leads_per_listing(spark: SparkSession, data_dir: str, root: str =
                          "mart_daily_leads_per_listing")
 
 
-def publish_marts(store, active: DataFrame, current: DataFrame) -> DataFrame:
-    """Replace the three marts, publish two live views and the frozen report."""
+def replace_marts(store, active: DataFrame, current: DataFrame) -> None:
+    """Write the three marts anew; published views follow."""
     store.replace(M.mart_daily_leads(active, current), "mart_daily_leads")
     store.replace(M.kpi_leads_per_active_listing(active, current), "kpi_leads_per_active_listing")
     store.replace(M.mart_daily_leads_per_listing(active, current), "mart_daily_leads_per_listing")
-    store.publish_view("leads_per_active_listing_summary",
-                       lambda st: M.report_summary(st.read("kpi_leads_per_active_listing")), ["kpi_leads_per_active_listing"])
-    store.publish_view("leads_per_active_listing_detailed",
-                       lambda st: M.report_detailed(st.read("mart_daily_leads_per_listing")), ["mart_daily_leads_per_listing"])
+
+
+def publish_marts(store, active: DataFrame, current: DataFrame) -> DataFrame:
+    """Replace the three marts, publish two live views and the frozen report."""
+    replace_marts(store, active, current)
+    store.publish_view("report_summary", "SELECT region, property_type, leads_cnt, listing_cnt FROM {kpi_leads_per_active_listing}")
+    store.publish_view("report_detailed",
+                       "SELECT lead_date, region, property_type, leads_cnt, active_listing_cnt FROM {mart_daily_leads_per_listing}")
     return store.replace(M.report_snapshot(store.read("kpi_leads_per_active_listing")),
                          "leads_per_active_listing_snapshot")
 
@@ -233,39 +238,30 @@ def publish_lead_marts(spark: SparkSession, data_dir: str, root: str = None) ->
 def report_summary(spark: SparkSession, data_dir: str, root: str = None) -> DataFrame:
     store = run_store(spark, "marts", root)
     publish_marts(store, *active_and_current(spark, data_dir))
-    return spark.table("leads_per_active_listing_summary")
+    return store.view("report_summary")
 
 
 def report_detailed(spark: SparkSession, data_dir: str, root: str = None) -> DataFrame:
     store = run_store(spark, "marts", root)
     publish_marts(store, *active_and_current(spark, data_dir))
-    return spark.table("leads_per_active_listing_detailed")
-
-
-def save_report_views(store) -> None:
-    """Save the active-lead and reporting views for every session that reads the store."""
-    store.save_view("active_leads", "SELECT f.* FROM {fact_leads} f LEFT SEMI JOIN {current_listings} c ON f.listing_id = c.listing_id",
-                    ["fact_leads", "current_listings"])
-    store.save_view("report_summary", "SELECT region, property_type, leads_cnt, listing_cnt FROM {kpi_leads_per_active_listing}",
-                    ["kpi_leads_per_active_listing"])
-    store.save_view("report_detailed",
-                    "SELECT lead_date, region, property_type, leads_cnt, active_listing_cnt FROM {mart_daily_leads_per_listing}",
-                    ["mart_daily_leads_per_listing"])
+    return store.view("report_detailed")
 
 
 def shared_report_views(spark: SparkSession, data_dir: str, root: str = None, cutoff=UPSERT_FROM) -> DataFrame:
     """The summary report as other sessions read it after a first and a second load.
 
-    The views are saved once, with the first load (leads landed before ``cutoff``).
+    The views are published with the first load (leads landed before ``cutoff``) and follow the second.
     """
     store = run_store(spark, "shared-views", root)
     current = store.replace(PL.current_listing_frame(spark, data_dir), "current_listings")
     cleaned = store.replace(cleaned_leads(spark, data_dir), "cleaned_leads")
     for load, rows in (("first", cleaned.where(F.col("ingested_at") < ntz(cutoff))), ("second", cleaned)):
         fact = run_lead_load(store, rows, current, run_token=load)
-        publish_marts(store, L.active_leads(fact, current), current)
         if load == "first":
-            save_report_views(store)
+            publish_active_leads(store)
+            publish_marts(store, L.active_leads(fact, current), current)
+        else:
+            replace_marts(store, L.active_leads(fact, current), current)
         reader = TableStore(spark.newSession(), store.root)
         reader.replace(reader.view("report_summary"), f"{load}_read")
     reads = [store.read(f"{load}_read").select(

@@ -7,7 +7,10 @@ a ``_SUCCESS`` marker; an interrupted write is simply never seen. Append-only
 tables (raw feeds, quarantine, load logs) are written as chunks
 ``<root>/<table>/chunk=<token>`` in overwrite mode, so replaying the same
 chunk (a retried micro-batch) rewrites it instead of duplicating it.
-A merge writes only the files whose rows it replaces and commits a new list of files.
+
+Tables and queries over them can be published as views of Spark's catalog. A
+published view follows every later version of its tables, for all sessions that
+share the catalog; with a lasting metastore, also for later applications.
 
 One writer per table is assumed. Old versions are kept; pruning them is an
 operational choice left to the owner of the storage.
@@ -15,12 +18,13 @@ operational choice left to the owner of the storage.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 import uuid
+from string import Formatter
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 _VERSION = re.compile(r"^v=(\d+)$")
 
@@ -31,7 +35,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._views = {}
+        self.database = f"tables_{hashlib.sha1(self.root.encode()).hexdigest()[:16]}"
         self._schemas = {}  # of tables written by this object, so that reading them starts no job
         jvm = spark.sparkContext._jvm
         conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -52,6 +56,10 @@ class TableStore:
             return []
         return [s.getPath().getName() for s in self._fs.listStatus(p) if s.isDirectory()]
 
+    def folders(self, name: str) -> list[str]:
+        """The names of the folders under a table's own."""
+        return self._children(self.path(name))
+
     def _begun(self, name: str) -> list[int]:
         found = [_VERSION.match(child) for child in self._children(self.path(name))]
         return sorted(int(m.group(1)) for m in found if m)
@@ -63,20 +71,25 @@ class TableStore:
         """Committed version numbers of a replaced table, oldest first."""
         return [v for v in self._begun(name) if self._committed(name, v)]
 
-    def _newest(self, name: str) -> int | None:
+    def newest(self, name: str) -> int | None:
+        """The number of the newest committed version of a replaced table."""
         return next((v for v in reversed(self._begun(name)) if self._committed(name, v)), None)
 
     def exists(self, name: str) -> bool:
-        return self._newest(name) is not None or bool(self._chunks(name))
+        return self.newest(name) is not None or bool(self._chunks(name))
 
     # -- replaced tables -------------------------------------------------------
     def read(self, name: str, schema=None) -> DataFrame | None:
         """The newest committed version of a table, or its appended chunks."""
-        version = self._newest(name)
-        if version is None:
-            return self.read_chunks(name, schema=schema)
-        return self._reader(name, schema).parquet(
-            *[f"{self.path(name)}/{f}" for f in self._merged_files(name, version) or [f"v={version:06d}"]])
+        version = self.newest(name)
+        return self.read_chunks(name, schema=schema) if version is None else self.read_version(name, version, schema)
+
+    def read_version(self, name: str, version: int, schema=None) -> DataFrame:
+        """One version of a replaced table, whatever was written since."""
+        return self._reader(name, schema).parquet(self._version_path(name, version))
+
+    def _version_path(self, name: str, version: int) -> str:
+        return f"{self.path(name)}/v={version:06d}"
 
     def _reader(self, name: str, schema=None):
         schema = schema or self._schemas.get(name)
@@ -87,57 +100,13 @@ class TableStore:
 
         ``df`` may read the current version: the new one goes to a new directory.
         """
-        target = f"{self.path(name)}/v={max(self._begun(name), default=0) + 1:06d}"
+        target = self._version_path(name, max(self._begun(name), default=0) + 1)
         df.write.mode("overwrite").parquet(target)
         self._schemas[name] = df.schema
-        self._republish(name)
+        if self.is_published(name):
+            self.point(name, target)
         return self.spark.read.schema(df.schema).parquet(target)
 
-    # -- merged tables ---------------------------------------------------------
-    def _merged_files(self, name: str, version: int) -> list[str] | None:
-        """Files of a table merged since ``version`` was written, else None."""
-        merged = self.get_state(f"{name}-files")
-        return merged["files"] if merged and merged["version"] == version else None
-
-    def _data_files(self, name: str, folder: str) -> list[str]:
-        found = self._fs.listStatus(self._Path(f"{self.path(name)}/{folder}"))
-        return [f"{folder}/{s.getPath().getName()}" for s in found if s.getPath().getName().endswith(".parquet")]
-
-    def merge(self, source: DataFrame, name: str, key: str, rank: Column) -> DataFrame:
-        """Merge ``source`` (one row per ``key``) into a replaced table, leaving untouched files alone.
-
-        A source row is taken if its key is new or its ``rank`` is above that of
-        the stored row. Only files that hold a row to replace are written again.
-        Readers see the merge once its list of files is stored. Returns the
-        rows taken, with ``action`` 'inserted' or 'updated'; a second run takes none.
-        The driver holds one name for each file, as Spark does to read them.
-        """
-        version = self._newest(name)
-        files = self._merged_files(name, version) or self._data_files(name, f"v={version:06d}")
-        target = self.read(name)
-        columns = target.columns
-        # A file is known by its folder and name.
-        at = F.array_join(F.slice(F.split(F.url_decode("_metadata.file_path"), "/"), -2, 2), "/")
-        stored = target.select(F.col(key), rank.alias("_stored_rank"), at.alias("_file"))
-        taken = source.select(*columns, rank.alias("_rank")).join(stored, key, "left") \
-            .where(F.col("_file").isNull() | (F.col("_rank") > F.col("_stored_rank")))
-        changes = self.replace(taken.select(
-            *columns, "_file", F.when(F.col("_file").isNull(), "inserted").otherwise("updated").alias("action")), f"{name}_changes")
-        report = changes.drop("_file")
-        if changes.isEmpty():
-            return report
-        touched = {r[0] for r in changes.select("_file").where("_file is not null").distinct().collect()}
-        rows = changes.select(*columns)
-        if touched:
-            old = self.spark.read.schema(target.schema).parquet(*[f"{self.path(name)}/{f}" for f in sorted(touched)])
-            rows = old.join(changes.select(key), key, "left_anti").select(*columns).unionByName(rows)
-        folder = f"merge-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path(name)}/{folder}")
-        kept = [f for f in files if f not in touched]
-        self.put_state(f"{name}-files", {"version": version, "files": kept + self._data_files(name, folder)})
-        self._republish(name)
-        return report
-
     # -- appended tables -------------------------------------------------------
     def _chunks(self, name: str):
         out = []
@@ -168,7 +137,6 @@ class TableStore:
         """
         df.write.mode("overwrite").parquet(f"{self.path(name)}/chunk={token}")
         self._schemas[name] = df.schema
-        self._republish(name)
 
     # -- small state values ------------------------------------------------------
     def put_state(self, name: str, row: dict) -> None:
@@ -207,37 +175,29 @@ class TableStore:
         return json.loads(bytes(data).decode("utf-8"))
 
     # -- views -----------------------------------------------------------------
-    def publish_view(self, name: str, build, tables: list[str]) -> DataFrame | None:
-        """Name ``build(store)``, which reads ``tables``, as a temporary view.
-
-        A DataFrame stays bound to the files it was read from, so the view is
-        rebuilt whenever this object writes one of the tables.
-        """
-        self._views[name] = build, tables
-        return self._publish(name)
+    def is_published(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
-    def _publish(self, name: str):
-        build, _ = self._views[name]
-        df = build(self)
-        if df is not None:
-            df.createOrReplaceTempView(name)
-        return df
+    def point(self, name: str, path: str) -> None:
+        """Let the catalog view ``name`` read the Parquet files at ``path``, for all readers at once."""
+        self._define(name, f"SELECT * FROM parquet.`{path}`")
 
-    def _republish(self, table: str):
-        for name, (_, tables) in list(self._views.items()):
-            if table in tables:
-                self._publish(name)
+    def _define(self, name: str, query: str) -> None:
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}/_catalog'")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{name} AS {query}")
 
-    def save_view(self, name: str, query: str, tables: list[str]) -> None:
-        """Store a view for every session that reads this root.
+    def publish_view(self, name: str, query: str) -> DataFrame:
+        """Publish ``query``, which names tables of this store in braces, for every session.
 
-        ``query`` names each of ``tables`` in braces, as ``spark.sql`` does for DataFrames.
+        The view is published once: it reads the newest version of its tables whenever it is used.
         """
-        self.put_state(f"view-{name}", {"query": query, "tables": tables})
+        tables = {field for _, field, _, _ in Formatter().parse(query) if field}
+        for table in tables:
+            if not self.is_published(table):
+                self.point(table, self._version_path(table, self.newest(table)))
+        self._define(name, query.format(**{table: f"{self.database}.{table}" for table in tables}))
+        return self.view(name)
 
     def view(self, name: str) -> DataFrame:
-        """A saved view over the newest version of its tables."""
-        saved = self.get_state(f"view-{name}")
-        if saved is None:
-            raise KeyError(f"no view {name} under {self.root}")
-        return self.spark.sql(saved["query"], **{t: self.read(t) for t in saved["tables"]})
+        """What was published as ``name``, as it is now."""
+        return self.spark.table(f"{self.database}.{name}")

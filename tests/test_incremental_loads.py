@@ -71,10 +71,10 @@ def test_model_flow_stores_its_snapshot_views_and_checks(spark, sf_small, tmp_pa
     for r in dim.select("listing_sk", "listing_id", "effective_from").limit(20).collect():
         text = f"{r.listing_id}-{r.effective_from:%Y-%m-%d %H:%M:%S.%f}"
         assert r.listing_sk == hashlib.md5(text.encode()).hexdigest()
-    assert rows(spark.table("dim_property_listings_scd2")) == rows(dim)
-    live = dim.where("effective_to is null").select("listing_id")
-    assert rows(spark.table("open_listings").select("listing_id")) == rows(live) != []
     store = TableStore(spark, root)
+    assert rows(store.view("dim_property_listings_scd2")) == rows(dim)
+    live = dim.where("effective_to is null").select("listing_id")
+    assert rows(store.view("open_listings").select("listing_id")) == rows(live) != []
     assert store.read("source_freshness").count() == 2
     assert store.read("test_results").where("test = 'unique' and failures > 0").isEmpty()
     again = quality_jobs.model_flow_build(spark, sf_small, root)

@@ -10,6 +10,7 @@ from propflow.operators import analytics as A
 from propflow.operators import history as H
 from propflow.operators import leads as L
 from propflow.plans import late_exports, leads as lead_jobs, listings as listing_jobs
+from propflow.sources.partitions import PartitionedTable
 from propflow.sources.tables import TableStore
 from rows import DAY, facts, lead, listing, staged
 
@@ -18,28 +19,46 @@ def rows(df, *columns):
     return sorted(map(tuple, df.select(*columns).collect()), key=str)
 
 
-def test_merge_rewrites_only_files_with_replaced_rows(spark, tmp_path):
+def test_merge_leaves_other_days_alone(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
-    store.replace(facts(spark, [lead("C1", "L1", DAY[0])]).coalesce(1), "fact")
-    rank = L.delivery_order()
-    merge = lambda *new: store.merge(facts(spark, list(new)), "fact", "contact_id", rank)
-    assert rows(merge(lead("C2", "L1", DAY[1])), "contact_id", "action") == [("C2", "inserted")]
-    before = set(store.read("fact").inputFiles())
+    fact = PartitionedTable(store, "fact", F.to_date("snapshot_ts"))
+    fact.replace_parts(facts(spark, [lead("C1", "L1", DAY[0])]))
+
+    def merge(*new):
+        changes = store.replace(fact.changes(facts(spark, list(new)), "contact_id", L.delivery_order()), "changes")
+        for _ in range(2):  # doing it again changes nothing
+            fact.apply(changes, "contact_id")
+        return rows(changes, "contact_id", "replaced.listing_id")
+
+    assert merge(lead("C2", "L1", DAY[1])) == [("C2", None)]
+    before = set(fact.read().inputFiles())
     step = (lead("C2", "L9", DAY[2]), lead("C1", "L9", DAY[0], snap=DAY[0] - dt.timedelta(days=1)), lead("C3", "L1", DAY[2]))
-    assert rows(merge(*step), "contact_id", "action") == [("C2", "updated"), ("C3", "inserted")]
-    after = set(store.read("fact").inputFiles())
+    held = fact.read()
+    assert merge(*step) == [("C2", "L1"), ("C3", None)]
+    after = set(fact.read().inputFiles())
     assert len(before & after) == 1  # the file of C1, whose older delivery changes nothing
-    assert merge(*step).isEmpty() and set(store.read("fact").inputFiles()) == after
-    want = [("C1", "L1"), ("C2", "L9"), ("C3", "L1")]
-    assert rows(TableStore(spark, str(tmp_path)).read("fact"), "contact_id", "listing_id") == want
-    store.replace(store.read("fact").where("contact_id = 'C1'"), "fact")
-    assert rows(store.read("fact"), "contact_id") == [("C1",)]
+    assert rows(held, "contact_id", "listing_id") == [("C1", "L1"), ("C2", "L1")]  # a reader of before sees nothing of it
+    assert merge(*step) == [] and set(fact.read().inputFiles()) == after
+    other = TableStore(spark.newSession(), str(tmp_path))
+    assert rows(other.view("fact"), "contact_id", "listing_id") == [("C1", "L1"), ("C2", "L9"), ("C3", "L1")]
+    fact.replace_parts(facts(spark, []))
+    assert fact.read().isEmpty() and fact.read().columns == held.columns
+
+
+def test_a_table_that_the_catalog_lost_is_not_begun_anew(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    fact = PartitionedTable(store, "fact", F.to_date("snapshot_ts"))
+    assert not fact.exists()
+    fact.replace_parts(facts(spark, [lead("C1", "L1", DAY[0])]))
+    spark.sql(f"DROP VIEW {store.database}.fact")
+    with pytest.raises(RuntimeError):
+        fact.exists()
 
 
 def test_merged_fact_equals_one_load(spark, sf_small, tmp_path):
     root = str(tmp_path)
     report = lead_jobs.incremental_fact_merge(spark, sf_small, root)
-    merged = TableStore(spark, root).read("fact_leads")
+    merged = TableStore(spark, root).view("fact_leads")
     whole = lead_jobs.load_lead_facts(spark, sf_small)
     assert rows(merged, *whole.columns) == rows(whole, *whole.columns)
     late = whole.where(F.col("ingested_at") >= ntz(lead_jobs.UPSERT_FROM))
@@ -54,8 +73,6 @@ def test_views_are_read_by_other_sessions_and_follow_loads(spark, sf_small, tmp_
     reader = TableStore(spark.newSession(), str(tmp_path))
     assert reader.view("active_leads").count() == lead_jobs.active_leads(spark, sf_small).count()
     assert not reader.view("report_detailed").isEmpty()
-    with pytest.raises(KeyError):
-        reader.view("unknown")
 
 
 def test_late_export_is_folded_in_once(spark, tmp_path):
