@@ -32,7 +32,7 @@ from propflow.llm import exchange
 from propflow.llm.components import connected_components, stored
 from propflow.llm.document_keys import document_key
 from propflow.llm.document_keys import keys_of as document_keys
-from propflow.llm.words import (NOT_SPACE, find_words, hash_runs, hash_words, join_hashes, lower_ascii, spread,
+from propflow.llm.words import (NOT_SPACE, find_words, hash_order, hash_runs, hash_words, join_hashes, lower_ascii, spread,
                                 text_buffer, windows)
 
 #: A meeting of more shingles than this is compared in blocks of this size.
@@ -42,8 +42,12 @@ SCANS_FOR_ONE_KEY = 1000
 SETS = "doc_id long, document binary, n_shingles long, node long, shared binary, counts binary"
 
 
-def shingle_sets(group: pa.Table, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingles of each document, sorted by document and hash, and each document's bounds."""
+def shingle_sets(group: pa.Table, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, tuple]:
+    """The distinct shingles of a group by the first document that has them, that document, and in how many they occur.
+
+    Last come the sets: the shingles of each document by hash, the documents'
+    bounds among them, and the place of each shingle in the first array.
+    """
     data, offsets = text_buffer(group["text"])
     data = lower_ascii(data)
     starts, ends, bounds = find_words(data, offsets, NOT_SPACE)
@@ -56,10 +60,29 @@ def shingle_sets(group: pa.Table, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(short):
             whole = join_hashes(hash_runs(words, k)[bounds[short]], np.full(len(short), k, np.uint64))
             runs, rows = np.concatenate([runs, whole]), np.concatenate([rows, short])
-    order = np.lexsort((runs, rows))
-    runs, rows = runs[order], rows[order]
-    new = np.r_[True, (runs[1:] != runs[:-1]) | (rows[1:] != rows[:-1])][:len(runs)]
-    return runs[new], np.searchsorted(rows[new], np.arange(len(counts) + 1))
+    # Shingles get numbers by hash. Pairs of such small numbers, packed into one value, sort much faster than by two keys.
+    order = hash_order(runs)
+    runs = runs[order]
+    new = np.r_[True, runs[1:] != runs[:-1]][:len(runs)]
+    names = runs[new]
+    pairs = _pack(np.cumsum(new) - 1, rows[order])
+    name, row = _unpack(pairs[np.r_[True, pairs[1:] != pairs[:-1]][:len(pairs)]])
+    begins = np.flatnonzero(np.r_[True, name[1:] != name[:-1]][:len(name)])
+    times = np.diff(np.r_[begins, len(name)])
+    first, by_first = _unpack(_pack(row[begins], np.arange(len(names))))
+    place = np.empty(len(names), np.int64)
+    place[by_first] = np.arange(len(names))
+    row, name = _unpack(_pack(row, name))
+    return names[by_first], first, times[by_first], (names[name], np.searchsorted(row, np.arange(len(counts) + 1)), place[name])
+
+
+def _pack(high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """Pairs of numbers below 2^31 as one value each, in ascending order."""
+    return np.sort(high << 32 | low)
+
+
+def _unpack(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return pairs >> 32, pairs & 0xFFFFFFFF
 
 
 def _log_count(keys: np.ndarray, ids: np.ndarray, groups: np.ndarray, numbers: np.ndarray) -> np.ndarray:
@@ -76,13 +99,8 @@ def _document_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """SETS: shared shingles, rarest first, for documents that may have a link; null for the others."""
 
     def keys_of(group: pa.Table) -> tuple:
-        runs, bounds = shingle_sets(group, n)
-        keys, at, place, count = np.unique(runs, return_index=True, return_inverse=True, return_counts=True)
-        order = np.argsort(at)
-        rank = np.empty(len(order), np.int64)
-        rank[order] = np.arange(len(order))
-        rows = np.searchsorted(bounds, at[order], side="right") - 1
-        return keys[order], rows, np.minimum(count[order], 255), (runs, bounds, rank[place])
+        keys, rows, numbers, sets = shingle_sets(group, n)
+        return keys, rows, np.minimum(numbers, 255), sets
 
     def finish(grp: int, group: pa.Table, found: tuple, said: np.ndarray) -> pa.Table:
         runs, bounds, place = found[3]
@@ -229,7 +247,8 @@ def group_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75) -> Dat
     dealt = (members.join(blocks, "meet").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .withColumn("i", F.least("block", "with")).withColumn("j", F.greatest("block", "with"))
-             .select("meet", "i", "j", "block", "node", "n_shingles", "copies", "shared", "meets"))
+             .select("meet", "i", "j", "block", "node", "n_shingles", "copies", "shared", "meets")
+             .repartition("meet", "i", "j"))  # else all blocks of a large meeting stay in one task
     found = stored(dealt.groupBy("meet", "i", "j").applyInArrow(
         lambda t: _compare(t, percent), "node long, root long, links long"), "near-links")
 
@@ -244,6 +263,7 @@ def group_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75) -> Dat
             .select("doc_id", "document", "root", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
                     F.coalesce("n_links", F.lit(0)).alias("n_links")))
 
+
 def link_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame:
     """(doc_id, n_shingles, component_id, n_links): one row for each document.
 

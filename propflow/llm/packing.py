@@ -43,11 +43,13 @@ def best_fit(lengths: list[int], clusters: list, sources: list, capacity: int, p
     bins: dict[int, list[int]] = {}
     cluster_bits: list[int] = []
     source_bits: list[int] = []
+    held: Counter = Counter()  # in how many bins each cluster is
     out = [0] * len(lengths)
     for i in sorted(range(len(lengths)), key=lambda i: -lengths[i]):
         cluster, (at, full) = repeated.get(clusters[i], 0), lane[sources[i]]
         chosen = None
-        for k in range(bisect_left(rooms, lengths[i]), len(rooms)):
+        everywhere = cluster and held[cluster] == len(cluster_bits)
+        for k in range(len(rooms) if everywhere else bisect_left(rooms, lengths[i]), len(rooms)):
             room = rooms[k]
             chosen = next((b for b in bins[room] if not cluster_bits[b] & cluster and source_bits[b] >> at & full != full), None)
             if chosen is not None:
@@ -62,6 +64,7 @@ def best_fit(lengths: list[int], clusters: list, sources: list, capacity: int, p
         used = source_bits[chosen] >> at & full
         source_bits[chosen] |= (used + 1) << at  # a source's bits fill up from the lowest
         cluster_bits[chosen] |= cluster
+        held[cluster] += 1
         room -= lengths[i]
         if room not in bins:
             bins[room] = []

@@ -63,6 +63,15 @@ def scramble(h: np.ndarray) -> np.ndarray:
     return h
 
 
+def hash_order(h: np.ndarray) -> np.ndarray:
+    """``np.argsort`` for hashes, several times as fast: sorts values that hold a hash's high bits and its place."""
+    low = np.uint64((1 << max(1, len(h) - 1).bit_length()) - 1)
+    order = (np.sort(h & ~low | np.arange(len(h), dtype=np.uint64)) & low).astype(np.int64)
+    ordered = h[order]
+    # Now and then two hashes differ in their low bits only.
+    return order if (ordered[1:] >= ordered[:-1]).all() else np.argsort(h)
+
+
 def join_hashes(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """A hash of each pair (a, b), in this order."""
     return scramble(a * np.uint64(0xC2B2AE3D27D4EB4F) + b)

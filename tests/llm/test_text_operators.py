@@ -4,7 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
-from propflow.llm import chat_format, decontamination, language_id, packing, personal_data, quality, queries
+from propflow.llm import chat_format, decontamination, language_id, packing, personal_data, quality, queries, words
 
 lower = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 words_of = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(lower))
@@ -168,3 +168,30 @@ def test_quality_held_out(spark, docs, rows, no_docs):
     assert kept.columns == docs.columns
     assert quality.score(docs, model).count() == len(rows)
     assert quality.score(docs, quality.train(no_docs, labels)).where("score between 0 and 1").count() == len(rows)
+
+
+def test_best_fit_takes_the_tightest_sequence_that_can_hold_a_piece():
+    rng = random.Random(5)
+    for _ in range(60):
+        n = rng.randrange(1, 40)
+        lengths, clusters, sources = ([rng.randrange(*x) for _ in range(n)] for x in ((1, 30), (0, 8), (0, 3)))
+        most, bins = rng.randrange(1, 4), []
+        got = packing.best_fit(lengths, clusters, sources, 30, most)
+        assert sorted(set(got)) == list(range(max(got) + 1))
+        for i in sorted(range(n), key=lambda i: -lengths[i]):
+            room = [30 - sum(lengths[j] for j in b) for b in bins]
+            fits = [r for r, b in zip(room, bins) if r >= lengths[i] and clusters[i] not in [clusters[j] for j in b]
+                    and [sources[j] for j in b].count(sources[i]) < most]
+            if got[i] == len(bins):
+                assert not fits
+                bins.append([])
+            else:
+                assert room[got[i]] == min(fits)
+            bins[got[i]].append(i)
+
+
+def test_hash_order_with_hashes_that_differ_in_low_bits():
+    import numpy as np
+    for values in ([], [5], [7, 5, 7, 6, 5, 1 << 63], [3 << 40, 1 << 40, 3 << 40, (3 << 40) + 1]):
+        h = np.array(values, np.uint64)
+        assert h[words.hash_order(h)].tolist() == sorted(values)
