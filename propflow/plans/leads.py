@@ -44,6 +44,16 @@ def lead_fact(cleaned: DataFrame, current: DataFrame) -> DataFrame:
     return L.latest_delivery(L.valid_leads(cleaned, current))
 
 
+def fact_table(store) -> PartitionedTable:
+    """The lead fact, by day of delivery: most deliveries are new or replace recent ones."""
+    return PartitionedTable(store, "fact_leads", F.to_date("snapshot_ts"))
+
+
+def daily_mart(store) -> PartitionedTable:
+    """The daily distinct-contact mart, by day."""
+    return PartitionedTable(store, "mart_daily_leads", F.col("lead_date"))
+
+
 # -- the load job ------------------------------------------------------------------
 
 def run_lead_load(store, cleaned: DataFrame, current: DataFrame, run_token: str = "000001",
@@ -155,7 +165,7 @@ def incremental_fact_merge(spark: SparkSession, data_dir: str, root: str = None,
     ``root`` finds nothing to change.
     """
     store = run_store(spark, "merge", root)
-    fact = PartitionedTable(store, "fact_leads", F.to_date("snapshot_ts"))
+    fact = fact_table(store)
     current = PL.current_listing_frame(spark, data_dir).select("listing_id").persist()
     cleaned = cleaned_leads(spark, data_dir)
     if not fact.exists():
