@@ -1,10 +1,13 @@
-"""Remove lines that stand earlier in the corpus, be it with one word changed.
+"""Remove lines that stand earlier in the corpus, be it with one word or character changed.
 
 Lines of the same words are found by one key each. For the rest, every line is
 entered under a key for each variant of it that lacks one word: two lines that
 differ by one word added, removed or replaced meet under such a key. Only
 lines that share one half with another line can have such a partner, so the
 halves are compared first and variants are made for those lines alone.
+
+A line of few words, as all are in languages without spaces, is taken as the
+characters of its words instead. What is said of words here holds for them too.
 """
 
 from __future__ import annotations
@@ -20,13 +23,14 @@ from propflow.llm import exchange
 from propflow.llm.components import stored
 from propflow.llm.words import NOT_SPACE, find_words, hash_words, join_hashes, scramble, spread, text_buffer
 
-#: Shorter lines are removed only if an earlier one has the same words.
-LEAST_WORDS = 8
+#: Lines of so many words may differ in one word, lines of fewer words but so many characters in one character, and others in nothing.
+LEAST_WORDS, LEAST_CHARACTERS = 8, 16
 LINES = "grp long, row int, line int, doc_id long, text string"
 #: Ways in which a line is entered under a key.
 VARIANT, WHOLE, PLACE = 1, 2, 3
 CLEANED = "doc_id long, n_lines long, n_removed long, text string"
 
+_BLANKS = str.maketrans("\t\n\r\x0b\x0c", " " * 5)
 _BASE = 0x9E3779B97F4A7C15
 _BACK = pow(_BASE, -1, 1 << 64)
 
@@ -36,14 +40,13 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 
 class Lines:
-    """The lines of some texts that have words, with hashes of any stretch of their words."""
-
-    def __init__(self, column: pa.ChunkedArray) -> None:
-        data, offsets = text_buffer(column)
-        starts, ends, bounds = find_words(data, offsets, NOT_SPACE)
-        breaks = np.flatnonzero(data == 0x0A)
-        row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-        number = np.searchsorted(breaks, starts) - np.searchsorted(breaks, offsets[:-1])[row]
+    """Lines as sequences of units, words or characters, with hashes of any stretch of them.
+
+    ``row`` and ``number`` tell the text and the line that each unit stands in.
+    """
+
+    def __init__(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, row: np.ndarray, number: np.ndarray, kind: int) -> None:
+        self.kind = kind
         self.first = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (number[1:] != number[:-1])][:len(row)])
         self.end = np.r_[self.first[1:], len(row)][:len(self.first)]
         self.size, self.row, self.number = self.end - self.first, row[self.first], number[self.first]
@@ -53,7 +56,7 @@ class Lines:
         self.sums = np.r_[np.uint64(0), np.cumsum(hash_words(data, starts, ends) * self.forth[place])]
 
     def key(self, total: np.ndarray, size: np.ndarray) -> np.ndarray:
-        return join_hashes(scramble(total), size.astype(np.uint64))
+        return join_hashes(scramble(total), size.astype(np.uint64) + np.uint64(self.kind << 40))
 
     def whole(self) -> np.ndarray:
         return self.key(self.sums[self.end] - self.sums[self.first], self.size)
@@ -79,6 +82,30 @@ class Lines:
         return line, word - self.first[line], self.key(before + after, self.size[line] - 1)
 
 
+def read_lines(column: pa.ChunkedArray) -> tuple[Lines, Lines, np.ndarray]:
+    """All lines that have words, as words; those of few words as characters; and where the latter stand among the former."""
+    data, offsets = text_buffer(column)
+    starts, ends, bounds = find_words(data, offsets, NOT_SPACE)
+    breaks = np.flatnonzero(data == 0x0A)
+    row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    number = np.searchsorted(breaks, starts) - np.searchsorted(breaks, offsets[:-1])[row]
+    words = Lines(data, starts, ends, row, number, 0)
+    few = np.flatnonzero(words.size < LEAST_WORDS)
+    word = spread(words.first[few], words.size[few])
+    at = spread(starts[word], (ends - starts)[word])  # every byte of these words
+    begins = (data[at] & 0xC0) != 0x80
+    line = np.repeat(np.repeat(few, words.size[few]), (ends - starts)[word])[begins]
+    ends = np.r_[np.flatnonzero(begins)[1:], len(at)][:len(line)]
+    characters = Lines(data[at], np.flatnonzero(begins), ends, words.row[line], words.number[line], 1)
+    return words, characters, few
+
+
+def units(text: str) -> list[str]:
+    """A line's words, or its characters if they are few."""
+    words = [w for w in text.translate(_BLANKS).split(" ") if w]
+    return words if len(words) >= LEAST_WORDS else list("".join(words))
+
+
 def within_one_edit(a: list[str], b: list[str]) -> bool:
     """Whether one word added, removed or replaced makes the two lists equal, if anything is needed at all."""
     i = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
@@ -86,9 +113,13 @@ def within_one_edit(a: list[str], b: list[str]) -> bool:
 
 
 def _keys_of(docs: pa.Table) -> tuple:
-    lines = Lines(docs["text"])
+    lines, characters, few = read_lines(docs["text"])
     whole, once = np.unique(lines.whole(), return_index=True)
     line, half = lines.halves(once[lines.size[once] >= LEAST_WORDS])
+    first = np.zeros(len(lines.size), bool)
+    first[once] = True
+    short, short_half = characters.halves(np.flatnonzero(first[few] & (characters.size >= LEAST_CHARACTERS)))
+    line, half = np.r_[line, few[short]], np.r_[half, short_half]
     halves, at, back, often = np.unique(half, return_index=True, return_inverse=True, return_counts=True)
     keys = np.r_[whole, halves]
     rows, numbers = lines.row[np.r_[once, line[at]].astype(np.int64)], np.r_[np.zeros(len(whole), np.int64), np.minimum(often, 255)]
@@ -124,11 +155,16 @@ def _repeats_and_candidates(grp: int, docs: pa.Table, found: tuple, said: np.nda
 
 def _variant_keys(lines_in_order: pa.Table) -> tuple:
     """The keys under which each line is entered: itself, its variants, and its variants with the missing word's place."""
-    lines = Lines(lines_in_order["text"])
-    line, place, without = lines.without()
-    keys = np.concatenate([without, lines.whole(), join_hashes(without, place.astype(np.uint64))])
-    kinds = np.repeat([VARIANT, WHOLE, PLACE], [len(without), len(lines.size), len(without)])
-    owner = lines.row[np.concatenate([line, np.arange(len(lines.size)), line])]
+    words, characters, _ = read_lines(lines_in_order["text"])
+    keys, kinds, owner = [], [], []
+    for lines, least in ((words, LEAST_WORDS), (characters, LEAST_CHARACTERS)):
+        line, place, without = lines.without()
+        some = lines.size[line] >= least
+        line, place, without, whole = line[some], place[some], without[some], np.flatnonzero(lines.size >= least)
+        keys += [without, lines.whole()[whole], join_hashes(without, place.astype(np.uint64))]
+        kinds += [np.full(len(x), kind) for x, kind in zip(keys[-3:], (VARIANT, WHOLE, PLACE))]
+        owner += [lines.row[x] for x in (line, whole, line)]
+    keys, kinds, owner = (np.concatenate(x) for x in (keys, kinds, owner))
     order = np.lexsort((owner, kinds, keys))
     k, t = keys[order], kinds[order]
     new = np.r_[True, (k[1:] != k[:-1]) | (t[1:] != t[:-1])][:len(k)]
@@ -163,15 +199,13 @@ def _pairs(grp: int, lines_in_order: pa.Table, found: tuple, said: np.ndarray) -
 
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    blanks = str.maketrans("\t\n\r\x0b\x0c", " " * 5)
-    split = lambda text: [w for w in text.translate(blanks).split(" ") if w]
     for batch in batches:
-        keep = [within_one_edit(split(a), split(b)) for a, b in zip(batch["text"].to_pylist(), batch["other"].to_pylist())]
+        keep = [within_one_edit(units(a), units(b)) for a, b in zip(batch["text"].to_pylist(), batch["other"].to_pylist())]
         yield batch.select(["grp", "row", "line"]).filter(pa.array(keep, pa.bool_()))
 
 
 def _near_repeats(lines: DataFrame) -> DataFrame:
-    """(grp, row, line) of the lines that have an earlier partner one word away."""
+    """(grp, row, line) of the lines that have an earlier partner one word or character away."""
     near = stored(lines.where("text is not null").orderBy(F.asc_nulls_last("doc_id"), "grp", "row", "line")
                   .withColumn("number", F.monotonically_increasing_id()), "near-lines")
     dealt, buckets = exchange.deal_documents(near.select(F.col("number").alias("doc_id"), "text"), key_share=6)
@@ -188,7 +222,8 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     A line is removed if an earlier line, in a document with a smaller id or
     further up in the same one, has the same words, or if it can be made from
     one by adding, removing or replacing one word and both have at least
-    LEAST_WORDS words. Lines are judged on the input. Lines without words stay.
+    LEAST_WORDS words. Of lines with fewer words, one character may differ, white
+    space aside, if both have LEAST_CHARACTERS. Lines are judged on the input. Lines without words stay.
 
     Only ``doc_id`` (an integer) and ``text`` are read. A null text is empty
     and has no lines; a null id counts as the last; of repeated rows one keeps its lines.

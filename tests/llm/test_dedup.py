@@ -1,5 +1,6 @@
 """Exact, line, passage and near-duplicate operators against brute force."""
 
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -87,22 +88,45 @@ def one_edit_apart(a, b):
     return any(b[:i] + b[i + 1:] == a for i in range(len(b)))
 
 
-def test_repeated_lines(spark, docs, rows):
+def lines_left(rows):
+    """What stays of each document, by comparing every line with every earlier one."""
     earlier, want = [], {}
-    for r in unique_ids(rows):
+    for r in rows:
         left, removed = [], 0
         for line in (r[1] or "").split("\n"):
             words = WORD.findall(line)
-            gone = bool(words) and any(words == e or min(len(words), len(e)) >= 8 and one_edit_apart(words, e) for e in earlier)
-            earlier += [words] if words else []
+            units, least = (words, 8) if len(words) >= 8 else (list("".join(words)), 16)
+            gone = bool(words) and any(words == e or least == n and min(len(units), len(u)) >= least and one_edit_apart(units, u) for e, u, n in earlier)
+            earlier += [(words, units, least)] if words else []
             removed += gone
             left += [] if gone else [line]
         want[r[0]] = (removed, "\n".join(left))
+    return want
+
+
+def test_repeated_lines(spark, docs, rows):
     got = line_dedup.remove_repeated_lines(spark.createDataFrame(unique_ids(rows), docs.schema)).collect()
-    assert {r.doc_id: (r.n_removed, r.text) for r in got} == want
+    assert {r.doc_id: (r.n_removed, r.text) for r in got} == lines_left(unique_ids(rows))
     assert line_dedup.remove_repeated_lines(docs).count() == len(rows)
 
 
+def test_short_and_unspaced_lines(spark):
+    rng = random.Random(4)
+    lines = ["これは改行のない文章の一行であり言葉の間に空白がない", "All rights reserved 2026", "Read more", "\u00e9t\u00e9 \u00e0 la plage en famille", "a b c d e f g h"]
+    texts = []
+    for _ in range(40):
+        line = list(rng.choice(lines))
+        for _ in range(rng.randrange(3)):
+            at = rng.randrange(len(line))
+            line[at:at + rng.randrange(2)] = rng.choice(["", "x", "\u8a00", " "])
+        texts.append("".join(line))
+    rows = [(i, "\n".join(texts[3 * i:3 * i + 3])) for i in range(14)]
+    got = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = lines_left(rows)
+    assert {r.doc_id: (r.n_removed, r.text) for r in got} == want
+    assert 10 < sum(n for n, _ in want.values()) < 38
+
+
 def test_no_documents(no_docs):
     for run in (exact_dedup.find_exact_duplicates, exact_dedup.drop_exact_duplicates, near_dedup.link_near_duplicates,
                 near_dedup.drop_near_duplicates, line_dedup.remove_repeated_lines, substring_dedup.remove_repeated_passages):
