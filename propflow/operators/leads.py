@@ -170,3 +170,31 @@ def contact_day_counts(fact_rows: DataFrame) -> DataFrame:
     return fact_rows.groupBy(
         F.to_date("contact_timestamp").alias("lead_date"), "contact_source"
     ).agg(F.approx_count_distinct("contact_id", rsd=0.01).cast("double").alias("est_contacts"))
+
+
+def daily_leads_outlook(cleaned: DataFrame) -> DataFrame:
+    """Contacts of each day so far, and how many to expect once late deliveries are in (chain ladder).
+
+    A contact counts by its first delivery. Older days tell by how much the
+    count of a day still grows from one day after it to the next; a recent day
+    is expected to grow by the factors of all ages that it has yet to reach.
+    Contacts loaded on the last, unfinished day and days before the first load are left out.
+    """
+    rows = cleaned.where("contact_id is not null and contact_timestamp is not null")
+    first = rows.groupBy("contact_id").agg(F.min(F.struct("ingested_at", "contact_timestamp")).alias("first")).select(
+        F.to_date("first.ingested_at").alias("loaded"), F.to_date("first.contact_timestamp").alias("lead_date"))
+    # From here on there is one row for each day and delay.
+    counts = first.groupBy("lead_date", "loaded").count()
+    span = rows.agg(F.to_date(F.min("ingested_at")).alias("first_day"), F.date_sub(F.to_date(F.max("ingested_at")), 1).alias("last_day"))
+    counts = counts.join(F.broadcast(span), (F.col("loaded") <= F.col("last_day")) & F.col("lead_date").between(F.col("first_day"), F.col("last_day"))).select(
+        "lead_date", F.greatest(F.datediff("loaded", "lead_date"), F.lit(0)).alias("delay"),
+        F.datediff("last_day", "lead_date").alias("age"), "count")
+    days = counts.groupBy("lead_date", "age").agg(F.sum("count").alias("leads_so_far"))
+    # A count with delay d is part of growth k for k from d to its day's age; from d + 1 on it was there one day before, too.
+    steps = counts.where("age > 0").withColumn("k", F.explode(F.sequence(F.greatest("delay", F.lit(1)), "age")))
+    growth = steps.groupBy("k").agg(F.sum("count").alias("upto"),
+                                    F.sum(F.when(F.col("delay") < F.col("k"), F.col("count")).otherwise(0)).alias("before")).select(
+        "k", F.when(F.col("before") > 0, F.col("upto") / F.col("before")).otherwise(1.0).alias("growth"))
+    factors = F.aggregate(F.array_sort(F.collect_list(F.struct("k", "growth"))), F.lit(1.0), lambda total, x: total * F.coalesce(x["growth"], F.lit(1.0)))
+    return days.join(growth, F.col("k") > F.col("age"), "left").groupBy("lead_date", "leads_so_far").agg(factors.alias("factor")).select(
+        "lead_date", "leads_so_far", (F.col("leads_so_far") * F.col("factor")).alias("expected_leads"))

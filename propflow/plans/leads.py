@@ -379,6 +379,11 @@ def redelivered_contacts(spark, data_dir):
     return L.redelivered_contacts(cleaned_leads(spark, data_dir))
 
 
+def daily_leads_outlook(spark, data_dir):
+    """How many contacts each recent day will have once late deliveries are in."""
+    return L.daily_leads_outlook(cleaned_leads(spark, data_dir))
+
+
 def lead_disposition(spark, data_dir):
     raw = feeds.read_feed_table(spark, data_dir, "lead_contacts")
     fact, current = fact_and_current(spark, data_dir)

@@ -6,7 +6,8 @@ import random
 from pyspark.sql import functions as F
 
 from propflow.operators import cleaning, history as H, leads as L, marts as M, quality as Q
-from propflow.plans import daily_cycle, leads as lead_jobs
+from propflow.plans import daily_cycle, leads as lead_jobs, quality as quality_jobs
+from propflow.sources.schema_upgrade import add_missing_columns, read_with_schema
 from propflow.sources.tables import TableStore
 from rows import DAY, facts, lead, listing, staged
 
@@ -58,3 +59,47 @@ def test_listings_lost_through_unreadable_lines(spark):
     got = Q.false_delistings(H.build_history(exports), raw, leads)
     assert rows(got, "listing_id", "effective_from", "delisted_at", "returned_at", "unreadable", "leads_meanwhile") == [
         ("L1", DAY[0], DAY[1], DAY[2], ["2026-02-30 10:00:00", "not set"], 1), ("L3", DAY[0], DAY[1], None, ["soon"], 1)]
+
+
+def test_outlook_equals_a_chain_ladder_by_hand(spark):
+    rng = random.Random(8)
+    made = [(f"C{rng.randrange(90)}", DAY[rng.randrange(8)], rng.choice([-1, 0, 0, 0, 1, 1, 2, 4])) for _ in range(160)]
+    made = [(c, t, t + dt.timedelta(days=late, hours=1)) for c, t, late in made if DAY[1] <= t + dt.timedelta(days=late) <= DAY[9]]
+    first = {}
+    for c, t, at in made:
+        first[c] = min((at, t), first.get(c, (at, t)))
+    start, end = min(at for _, _, at in made).date(), max(at for _, _, at in made).date() - dt.timedelta(days=1)
+    rest = [(t.date(), max(0, (at.date() - t.date()).days)) for at, t in first.values() if at.date() <= end and start <= t.date() <= end]
+    age = lambda day: (end - day).days
+    want = {}
+    for day in {d for d, _ in rest}:
+        so_far = expected = sum(d == day for d, _ in rest)
+        for k in range(age(day) + 1, max(age(d) for d, _ in rest) + 1):
+            upto, before = (sum(late <= n for d, late in rest if age(d) >= k) for n in (k, k - 1))
+            expected *= upto / before if before else 1
+        want[day] = (so_far, round(expected, 9))
+    got = L.daily_leads_outlook(facts(spark, [lead(c, "L1", t, ingested=at) for c, t, at in made])).collect()
+    assert {r.lead_date: (r.leads_so_far, round(r.expected_leads, 9)) for r in got} == want
+    assert len(want) > 5 and any(e > n for n, e in want.values())
+
+
+def test_declared_checks_count_failures(spark):
+    exports = staged(spark, [listing("L1", 0), listing("L1", 0, price=None), listing("L2", 0, price=None)])
+    versions = H.build_history(staged(spark, [listing("L1", 0), listing("L2", 0), listing("L1", 1), listing("L2", 1, price=5)]))
+    broken = versions.unionByName(versions.where("listing_id = 'L1'").withColumn("effective_from", F.lit(DAY[1])))
+    assert rows(Q.check_not_null(exports, "price"), "listing_id") == [("L1",), ("L2",)]
+    keyed = H.with_hash_key(versions)
+    report = quality_jobs.declared_tests(exports, keyed.unionByName(keyed.where("listing_id = 'L1'")), broken)
+    failed = {r[:3]: r[3] for r in map(tuple, report.collect()) if r[3]}
+    assert {k: n for k, n in failed.items() if k[1] != "not_null"} == {
+        ("stage_listings", "unique", "listing_id"): 1, ("model_flow_build", "unique", "listing_sk"): 1,
+        ("listing_history_backfill", "one_current", "*"): 1, ("listing_history_backfill", "no_overlaps", "*"): 1}
+
+
+def test_added_columns_are_null_in_old_files(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    store.append(spark.createDataFrame([("a",)], "id string"), "raw", "old")
+    for _ in range(2):  # adding it again changes nothing
+        add_missing_columns(store, "raw", {"at": "timestamp_ntz", "id": "string"})
+    store.append(spark.createDataFrame([("b", DAY[0])], "id string, at timestamp_ntz"), "raw", "new")
+    assert rows(read_with_schema(store, "raw"), "id", "at") == [("a", None), ("b", DAY[0])]
