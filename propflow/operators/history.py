@@ -301,6 +301,19 @@ def lifecycle_summary(history: DataFrame) -> DataFrame:
     )
 
 
+def merge_versions(history: DataFrame, same=()) -> DataFrame:
+    """(listing_id, *same, live_from, live_to): spans without a break in which the columns ``same`` kept their values.
+
+    NULL equals NULL. Without ``same`` these are the spans in which a listing was live at all.
+    """
+    w = Window.partitionBy("listing_id").orderBy("effective_from")
+    before = F.lag(F.struct("effective_to", *same)).over(w)
+    goes_on = before.eqNullSafe(F.struct(F.col("effective_from").alias("effective_to"), *same))
+    rows = history.withColumn("_starts", ~goes_on).withColumn("_span", F.count_if("_starts").over(w))
+    return rows.groupBy("listing_id", "_span", *same).agg(
+        F.min("effective_from").alias("live_from"), F.max_by("effective_to", "effective_from").alias("live_to")).drop("_span")
+
+
 def active_supply_by_export(history: DataFrame, calendar: DataFrame) -> DataFrame:
     """Versions live at each export time, counted per region and type.
 

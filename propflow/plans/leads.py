@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from propflow import schemas as S
 from propflow.operators import analytics as A
+from propflow.operators import demand as D
 from propflow.functions import ntz, unreadable_time
 from propflow.operators import cleaning, history as H, leads as L, marts as M
 from propflow.plans import listings as PL
@@ -330,6 +331,27 @@ def price_drop_impact(spark, data_dir):
     return A.price_drop_impact(H.price_drops(history), fact)
 
 
+def price_drop_effect(spark, data_dir):
+    """Whether price drops bring more leads than similar listings got in the same days."""
+    history = PL.stored_versions(spark, data_dir)
+    fact, _ = fact_and_current(spark, data_dir, history)
+    return D.price_drop_effect(history, fact)
+
+
+def recover_lost_leads(spark, data_dir):
+    """Contacts whose listing was delisted, with live listings to offer them instead."""
+    return D.recover_lost_leads(cleaned_leads(spark, data_dir), PL.stored_versions(spark, data_dir))
+
+
+def kpi_movement(spark, data_dir):
+    """Why the leads reported per region and type changed with each daily run."""
+    store = run_store(spark, "kpi-movement")
+    staged = store.replace(cleaning.stage_listings_by_export(feeds.loaded_listings(spark, data_dir)), "staged_exports")
+    history = store.replace(H.build_history(staged), "listing_versions")
+    cleaned = store.replace(cleaned_leads(spark, data_dir), "cleaned_leads")
+    return D.kpi_movement(cleaned, history, H.export_calendar(staged))
+
+
 def demand_supply_index(spark, data_dir):
     active, current = active_and_current(spark, data_dir)
     return A.demand_supply_index(current, active)
