@@ -8,7 +8,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propflow.llm.words import slices, text_buffer
@@ -41,6 +41,11 @@ def _letters() -> np.ndarray:
     return out
 
 
+def _valid_text(docs: DataFrame) -> Column:
+    """The texts with malformed UTF-8, which Spark reads from files unchecked, replaced by U+FFFD."""
+    return F.make_valid_utf8(docs["text"].cast("string")).alias("text")
+
+
 def grams_of(column: pa.Array) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
     """Buckets of the n-grams that begin at each character (one array for each order), the texts' bounds, and their letters.
 
@@ -85,7 +90,7 @@ def train(docs: DataFrame) -> LanguageModel:
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(at), pa.string()), pa.array(at.astype(np.int32)), pa.array(total[at])],
                                              names=["lang", "bucket", "n"])
 
-    rows = (docs.where("lang is not null").select("text", "lang").mapInArrow(count, "lang string, bucket int, n long")
+    rows = (docs.where("lang is not null").select(_valid_text(docs), "lang").mapInArrow(count, "lang string, bucket int, n long")
             .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
     languages = sorted(rows["lang"].unique())
     counts = np.zeros((len(languages), BUCKETS + 1))
@@ -99,7 +104,9 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """(doc_id, lang_pred, score): the likeliest language of each whole text and its posterior probability.
 
     A null text, or one without any letter, is ``und`` with score 0, as is
-    every text if nothing was learned. Only ``doc_id`` and ``text`` are read.
+    every text if nothing was learned. Of languages that are equally likely the
+    first by name is taken. Repeated rows are judged each for itself. Only
+    ``doc_id`` and ``text`` are read.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -124,4 +131,4 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
                                              names=["doc_id", "lang_pred", "score"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, lang_pred string, score double")
+    return docs.select("doc_id", _valid_text(docs)).mapInArrow(score, f"doc_id {kind}, lang_pred string, score double")

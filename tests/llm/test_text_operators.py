@@ -150,6 +150,11 @@ def test_language_held_out(spark, no_docs):
     right = Counter((t[0], t[2]) for t in texts if t[0] >= 40)
     assert Counter((r.doc_id, r.lang_pred) for r in got if r.doc_id < 900) == right
     assert all(0 <= r.score <= 1 for r in got) and {r.lang_pred for r in got if r.doc_id >= 900} == {"und"}
+    # Deliberately corrupted: a character cut short, as files may hold it.
+    broken = spark.createDataFrame([(1, b"\xe6\x97"), (2, asked[0][1].encode() + b"\xff\xc3"), (2, asked[0][1].encode())], "doc_id int, raw binary")
+    broken = broken.selectExpr("doc_id", "cast(raw as string) text", "'a' lang", "1 score")
+    assert [r.lang_pred for r in language_id.predict(broken, model).collect()] == ["und", got[0].lang_pred, got[0].lang_pred]
+    assert language_id.train(broken).languages == ["a"]
     nothing = language_id.train(no_docs.selectExpr("text", "key lang"))
     assert {r.lang_pred for r in language_id.predict(frame, nothing).collect()} == {"und"}
 
