@@ -193,13 +193,19 @@ def daily_demand_supply(supply: DataFrame, demand_rows: DataFrame) -> DataFrame:
 def price_history_by_region(history: DataFrame, calendar: DataFrame) -> DataFrame:
     """Median and quartile spread of the prices of live listings, per export, region and type.
 
-    Every export lists each live listing once, so the versions live at each
-    export are as many as the rows of the exports; counts of equal prices are
-    summed before the shuffle. The calendar has one row per export.
+    Exports are numbered, and each version is repeated for the exports at which
+    it was live: as many rows as the exports have. Versions start and end at
+    export times, so every join is by equality with the calendar, which has one row per export.
     """
-    live = history.select("region", "property_type", F.col("price").cast("double").alias("price"), "effective_from", "effective_to").join(
-        F.broadcast(calendar.select("batch_ts")),
-        (F.col("effective_from") <= F.col("batch_ts")) & (F.col("effective_to").isNull() | (F.col("effective_to") > F.col("batch_ts"))))
+    order = Window.orderBy("batch_ts")
+    exports = calendar.select("batch_ts", F.row_number().over(order).alias("export"),
+                              F.count("batch_ts").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).cast("int").alias("newest"))
+    first = exports.select(F.col("batch_ts").alias("effective_from"), F.col("export").alias("first"), "newest")
+    end = exports.select(F.col("batch_ts").alias("effective_to"), (F.col("export") - 1).alias("last"))
+    live = history.select("region", "property_type", F.col("price").cast("double").alias("price"), "effective_from", "effective_to") \
+        .join(F.broadcast(first), "effective_from").join(F.broadcast(end), "effective_to", "left") \
+        .withColumn("export", F.explode(F.sequence("first", F.coalesce("last", "newest")))) \
+        .join(F.broadcast(exports.select("export", "batch_ts")), "export")
     return live.groupBy("batch_ts", "region", "property_type").agg(
         F.count("price").alias("priced_listings"), F.median("price").alias("median_price"),
         (F.percentile("price", 0.75) - F.percentile("price", 0.25)).alias("price_spread"))
