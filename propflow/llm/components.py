@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 from propflow.plans.workspace import shared_dir
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+#: For rows of megabytes: writers and readers hold a row group for each task, and its size is checked at every row, not every hundred.
+LARGE_ROWS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
+
+
+def stored(df: DataFrame, name: str, **options) -> DataFrame:
     """Write ``df`` to the shared folder and read it back, so that no later step computes it again."""
     spark = SparkSession.getActiveSession() or df.sparkSession
     path = f"{shared_dir(spark)}/propflow/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

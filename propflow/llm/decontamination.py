@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from propflow.llm.components import stored
+from propflow.llm.components import LARGE_ROWS, stored
 from propflow.llm.document_keys import document_key
 from propflow.llm.words import LETTERS, find_words, hash_words, lower_ascii, slices, spread, text_buffer, windows
 
@@ -58,7 +58,7 @@ def build_index(docs: DataFrame) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return stored(docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(
-        run, f"segment string, doc_ids array<{kind}>, bounds array<int>, terms array<long>, term_bounds array<int>, places array<int>"), "word-index")
+        run, f"segment string, doc_ids array<{kind}>, bounds array<int>, terms array<long>, term_bounds array<int>, places array<int>"), "word-index", **LARGE_ROWS)
 
 
 @dataclass

@@ -4,12 +4,22 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
+
 from propflow.llm import chat_format, decontamination, language_id, packing, personal_data, quality, queries, words
 
 lower = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 words_of = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(lower))
 
 
+def test_word_index_is_read_in_small_pieces(spark):
+    docs = spark.sql("""select id as doc_id, array_join(transform(sequence(1, 150000), i -> hex(xxhash64(id, i))), ' ') as text
+                        from range(0, 16, 1, 1)""")
+    files = [pq.ParquetFile(f.removeprefix("file:")).metadata for f in decontamination.build_index(docs).inputFiles()]
+    sizes = [f.row_group(i).total_byte_size for f in files for i in range(f.num_row_groups)]
+    assert sum(sizes) > 26 << 20 and max(sizes) < 22 << 20
+
+
 def test_contamination(spark, docs, rows):
     items = [(1, rows[30][1]), (2, "one two"), (3, None), (4, "..."), (5, rows[40][1]), (5, rows[41][1])]
     want = Counter()
