@@ -3,6 +3,7 @@
 import pytest
 
 from propflow.operators import history as H
+from propflow.plans import leads as lead_jobs
 from rows import DAY, listing, staged
 
 
@@ -15,6 +16,23 @@ def plan(capsys):
     return text
 
 
+@pytest.fixture
+def feeds_dir(spark, tmp_path):
+    listings = [("L1", "house", "Rom", "LAZIO", "10", "2026-01-01 00:00:00", None, "A1", DAY[0], "property_listings_2026_03_01_060000.csv")]
+    spark.createDataFrame(listings, "listing_id string, property_type string, city string, region string, price string, created_at string, "
+                          "updated_at string, agent_id string, ingested_at timestamp_ntz, file_name string").write.parquet(f"{tmp_path}/listing_snapshots.parquet")
+    leads = [(c, lid, "paid", "2026-03-01 10:00:00", DAY[1], "leads_contacts_2026_03_02_060000.csv") for c, lid in (("C1", "L1"), ("C1", "L1"), ("C2", "L2"), (None, "L1"))]
+    spark.createDataFrame(leads, "contact_id string, listing_id string, contact_source string, contact_timestamp string, "
+                          "ingested_at timestamp_ntz, file_name string").write.parquet(f"{tmp_path}/lead_contacts.parquet")
+    return str(tmp_path)
+
+
+def test_valid_leads_are_joined_with_stored_listings(spark, feeds_dir, plan):
+    valid = lead_jobs.valid_leads(spark, feeds_dir)
+    assert "Window" not in plan(valid)
+    assert [r.contact_id for r in valid.collect()] == ["C1", "C1"]
+
+
 def test_export_changes_go_through_the_listings_once(spark, plan):
     changes = H.export_changes(staged(spark, [listing("L1", 0), listing("L2", 0), listing("L1", 1, price=90), listing("L2", 2)]))
     assert "Union" not in plan(changes)
