@@ -2,9 +2,9 @@
 
 import pytest
 
-from propflow.operators import history as H
+from propflow.operators import history as H, leads as L
 from propflow.plans import leads as lead_jobs
-from rows import DAY, listing, staged
+from rows import DAY, facts, lead, listing, staged
 
 
 @pytest.fixture
@@ -33,6 +33,12 @@ def test_valid_leads_are_joined_with_stored_listings(spark, feeds_dir, plan):
     assert [r.contact_id for r in valid.collect()] == ["C1", "C1"]
 
 
+def test_choosing_a_delivery_shuffles_each_value_once(spark, plan):
+    best = L.latest_delivery(facts(spark, [lead("C1", "L1", DAY[0], source=None), lead("C1", "L1", DAY[0]), lead("C1", None, DAY[0])]))
+    assert "max_by" not in plan(best)
+    assert [(r.listing_id, r.contact_source) for r in best.collect()] == [("L1", "paid")]
+
+
 def test_export_changes_go_through_the_listings_once(spark, plan):
     changes = H.export_changes(staged(spark, [listing("L1", 0), listing("L2", 0), listing("L1", 1, price=90), listing("L2", 2)]))
     assert "Union" not in plan(changes)
