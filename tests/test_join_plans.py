@@ -33,6 +33,12 @@ def test_valid_leads_are_joined_with_stored_listings(spark, feeds_dir, plan):
     assert [r.contact_id for r in valid.collect()] == ["C1", "C1"]
 
 
+def test_merged_leads_are_joined_with_stored_listings(spark, feeds_dir, tmp_path):
+    changed = lead_jobs.incremental_fact_merge(spark, feeds_dir, f"{tmp_path}/store")
+    assert changed.count() == 0
+    assert (tmp_path / "store/current_ids").is_dir()
+
+
 def test_choosing_a_delivery_shuffles_each_value_once(spark, plan):
     best = L.latest_delivery(facts(spark, [lead("C1", "L1", DAY[0], source=None), lead("C1", "L1", DAY[0]), lead("C1", None, DAY[0])]))
     assert "max_by" not in plan(best)
