@@ -3,7 +3,7 @@
 import pytest
 
 from propflow.operators import history as H, leads as L
-from propflow.plans import leads as lead_jobs
+from propflow.plans import daily_cycle, leads as lead_jobs
 from rows import DAY, facts, lead, listing, staged
 
 
@@ -39,6 +39,13 @@ def test_merged_leads_are_joined_with_stored_listings(spark, feeds_dir, tmp_path
     assert (tmp_path / "store/current_ids").is_dir()
 
 
+def test_last_runs_are_stored_before_leads_join_them(spark, plan):
+    exports = staged(spark, [listing("L1", 0), listing("L1", 1), listing("L2", 0)])
+    fact = daily_cycle.fact_after(exports, facts(spark, [lead("C1", "L1", DAY[0]), lead("C2", "L2", DAY[1])]), DAY[1])
+    assert "max(snapshot_ts" not in plan(fact)
+    assert [r.contact_id for r in fact.collect()] == ["C1"]
+
+
 def test_choosing_a_delivery_shuffles_each_value_once(spark, plan):
     best = L.latest_delivery(facts(spark, [lead("C1", "L1", DAY[0], source=None), lead("C1", "L1", DAY[0]), lead("C1", None, DAY[0])]))
     assert "max_by" not in plan(best)
