@@ -104,29 +104,36 @@ def recover_lost_leads(cleaned: DataFrame, history: DataFrame) -> DataFrame:
 
 # -- movement of the reported leads ------------------------------------------------------
 
-def kpi_movement(cleaned: DataFrame, history: DataFrame, calendar: DataFrame) -> DataFrame:
+def kpi_movement(cleaned: DataFrame, history: DataFrame, calendar: DataFrame, spans: DataFrame = None) -> DataFrame:
     """Why the leads reported for a region and type changed with each daily run.
 
     A contact counts where the preferred of its leads that are valid in a run
     belongs. That changes only when a lead lands or a listing appears, goes or
     changes its group, so contacts are looked at in those runs alone, not in all.
+    Leads are brought together by contact once, and all its runs are judged there.
+
+    ``spans`` are the ``merge_versions`` of ``history`` by group, for callers that have
+    stored them: Spark can then split the leads of a listing with very many among tasks.
     """
+    spans = H.merge_versions(history, GROUP) if spans is None else spans
     # Rows loaded together share their load time; only distinct times are compared with the calendar.
     loads = cleaned.select("ingested_at").distinct().join(
         F.broadcast(calendar), (F.col("ingested_at") <= F.col("batch_ts")) & (F.col("prev_batch_ts").isNull() | (F.col("ingested_at") > F.col("prev_batch_ts")))) \
         .select("ingested_at", F.col("batch_ts").alias("first_run"))
-    valid = cleaned.where("contact_id is not null").join(loads, "ingested_at").join(H.merge_versions(history, GROUP), "listing_id").select(
-        "contact_id", F.struct(*GROUP).alias("group"), F.greatest("first_run", "live_from").alias("start"), F.col("live_to").alias("end"),
-        L.delivery_order().alias("rank")).where("end is null or start < end") \
-        .groupBy("contact_id", "group", "start", "end").agg(F.max("rank").alias("rank"))
-    turns = valid.select("contact_id", F.explode(F.array("start", "end")).alias("run")).where("run is not null").distinct()
-    none = turns.select("contact_id", "run")
-    there = valid.join(turns, "contact_id").where("start <= run and (end is null or run < end)").select("contact_id", "run", "group", "rank")
-    placed = there.unionByName(none, allowMissingColumns=True).groupBy("contact_id", "run").agg(F.max_by("group", "rank").alias("now"))
-
-    earlier = F.lag(F.struct("now")).over(Window.partitionBy("contact_id").orderBy("run"))
-    moves = placed.withColumn("earlier", earlier).withColumn("before", F.col("earlier.now")).where(~F.col("now").eqNullSafe(F.col("before")))
-    came = F.when(F.col("earlier").isNull(), "new_contacts").when(F.col("before").isNull(), "relisted").otherwise("moved_in")
+    # Copies of a lead in other files are for the same listing, so the preference needs no file name.
+    valid = cleaned.where("contact_id is not null").join(loads, "ingested_at").join(spans, "listing_id").select(
+        "contact_id", L.delivery_order().dropFields("file_name").alias("rank"), F.struct(*GROUP).alias("group"),
+        F.greatest("first_run", "live_from").alias("start"), F.col("live_to").alias("end")).where("end is null or start < end")
+    rows = Window.partitionBy("contact_id").orderBy("start")
+    every = rows.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    contacts = valid.select("*", F.collect_list(F.struct("rank", "group", "start", "end")).over(every).alias("leads"), F.row_number().over(rows).alias("n")) \
+        .where("n = 1").select("leads", F.array_sort(F.array_distinct(F.array_compact(F.concat("leads.start", "leads.end")))).alias("runs"))
+    there = lambda run: F.filter("leads", lambda x: (x["start"] <= run) & (x["end"].isNull() | (run < x["end"])))
+    placed = contacts.select("runs", F.transform("runs", lambda run: F.array_max(there(run))["group"]).alias("groups"))
+    moves = placed.select(F.inline(F.transform("runs", lambda run, i: F.struct(
+        run.alias("run"), (i == 0).alias("first"), F.get("groups", i).alias("now"), F.get("groups", i - 1).alias("before"))))) \
+        .where(~F.col("now").eqNullSafe(F.col("before")))
+    came = F.when(F.col("first"), "new_contacts").when(F.col("before").isNull(), "relisted").otherwise("moved_in")
     went = F.when(F.col("now").isNull(), "delisted").otherwise("moved_out")
     moves = moves.select("run", F.inline(F.array(F.struct(F.col("now").alias("group"), came.alias("kind")),
                                                  F.struct(F.col("before").alias("group"), went.alias("kind"))))).where("group is not null")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from propflow.operators import history as H, leads as L
+from propflow.operators import demand as D, history as H, leads as L
 from propflow.plans import daily_cycle, leads as lead_jobs
 from rows import DAY, facts, lead, listing, staged
 
@@ -57,3 +57,11 @@ def test_export_changes_go_through_the_listings_once(spark, plan):
     assert "Union" not in plan(changes)
     assert sorted((r.listing_id, DAY.index(r.batch_ts), r.change) for r in changes.collect()) == [
         ("L1", 0, "new"), ("L1", 1, "changed"), ("L1", 2, "missing"), ("L2", 0, "new"), ("L2", 1, "missing"), ("L2", 2, "new")]
+
+
+def test_movement_shuffles_leads_by_contact_once(spark, plan):
+    exports = staged(spark, [listing("L1", 0), listing("L1", 1), listing("L2", 1)])
+    leads = facts(spark, [lead("C1", "L1", DAY[0]), lead("C1", "L2", DAY[0]), lead("C2", "L2", DAY[1])])
+    moves = D.kpi_movement(leads, H.build_history(exports), H.export_calendar(exports))
+    assert plan(moves).count("hashpartitioning(contact_id") == 1
+    assert sorted((DAY.index(r.run_ts), r.leads_before, r.new_contacts, r.leads_after) for r in moves.collect()) == [(0, 0, 1, 1), (1, 1, 1, 2)]
