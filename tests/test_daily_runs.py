@@ -30,6 +30,28 @@ def test_fact_after_a_run_equals_the_replay(spark, tmp_path):
     assert rows(got) == rows(replayed) and got.count() > 10
 
 
+def test_a_later_run_loads_only_leads_it_may_decide_anew(spark, tmp_path, monkeypatch):
+    exports = [(name, "house", "Rom", "LAZIO", 10, DAY[0], DAY[0], "A1", DAY[d], "f", DAY[d]) for d, names in enumerate((["L1", "L2"], ["L1", "L3"])) for name in names]
+    listings = spark.createDataFrame(
+        exports, "listing_id string, property_type string, city string, region string, price int, created_at timestamp_ntz, "
+        "updated_at timestamp_ntz, agent_id string, ingested_at timestamp_ntz, file_name string, snapshot_ts timestamp_ntz")
+    # C1 stays as it was; L2 went, L3 came; C4 and C5 have new leads and C4 an older one, too.
+    leads = facts(spark, [lead("C1", "L1", DAY[0]), lead("C2", "L2", DAY[0]), lead("C3", "L3", DAY[0]), lead("C4", "L1", DAY[0]),
+                          lead("C4", "L9", DAY[1]), lead("C5", "L1", DAY[1]), lead(None, "L1", DAY[0])])
+    loaded = []
+
+    def load(store, landed, *args, **more):
+        loaded.append(rows(landed, "contact_id", "listing_id"))
+        return lead_jobs.run_lead_load(store, landed, *args, **more)
+
+    monkeypatch.setattr(daily_cycle, "run_lead_load", load)
+    store = TableStore(spark, str(tmp_path))
+    fact = daily_cycle.replay(store, listings, leads)
+    assert loaded[1] == [("C2", "L2"), ("C3", "L3"), ("C4", "L1"), ("C4", "L9"), ("C5", "L1")]
+    assert rows(fact, "contact_id", "listing_id") == [("C1", "L1"), ("C2", "L2"), ("C3", "L3"), ("C4", "L1"), ("C5", "L1")]
+    assert rows(store.read("fact_leads_quarantine"), "contact_id", "listing_id") == [("C2", "L2"), ("C3", "L3"), ("C4", "L9")]
+
+
 def test_refreshed_mart_equals_a_new_one(spark, sf_small, tmp_path):
     root = str(tmp_path)
     changed = daily_cycle.incremental_mart_refresh(spark, sf_small, root)
